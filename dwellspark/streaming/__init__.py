@@ -1,0 +1,19 @@
+"""Structured Streaming versions of the listing jobs.
+
+Sources are folders (or single Parquet files) that crawls keep adding to;
+progress and state live in a checkpoint folder, so a stopped stream restarts
+where it left off without losing or repeating rows.
+"""
+
+from dwellspark.streaming.sinks import batch_table, read_batch_table, read_latest_versions, run_available
+from dwellspark.streaming.sources import stream_table
+from dwellspark.streaming.state import first_sightings
+
+__all__ = [
+    "batch_table",
+    "first_sightings",
+    "read_batch_table",
+    "read_latest_versions",
+    "run_available",
+    "stream_table",
+]

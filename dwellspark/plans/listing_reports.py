@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dwellspark.config import checkpoint_root
 from dwellspark.functions.categories import within
 from dwellspark.functions.text import base_link, collapse_space, parse_city
 from dwellspark.operators.clean import copy_flags, empty_as_null, latest_per_link
+from dwellspark.operators.components import component_sizes, connected_components
 from dwellspark.operators.ranking import top_k, value_stats
+from dwellspark.operators.sketches import heavy_hitters
 from dwellspark.plans.warehouse_jobs import clean_result, clean_rows
 from dwellspark.schemas import RAW_FIELDS, REJECT_REASONS
 from dwellspark.sources import tables
@@ -437,3 +440,53 @@ def approx_city_counts_sample(spark: SparkSession, base: str, fraction: float =
     return counts.select(
         "city", "n_sampled", F.round(F.col("n_sampled") / F.lit(fraction)).cast("bigint").alias("est_rows"), F.lit(fraction).alias("fraction")
     )
+
+
+def approx_heavy_links(spark: SparkSession, base: str, support: float = 0.01, error: float = 0.001) -> DataFrame:
+    """Links holding at least ``support`` of all raw sightings, found in one bounded-memory pass."""
+    raw = tables.raw_listings(spark, base)
+    return heavy_hitters(raw, "link", support, error).select("link", "est_rows")
+
+
+def price_meter_ols_by_city(spark: SparkSession, base: str) -> DataFrame:
+    """Per city, ordinary least squares of price on surface over all clean rows.
+
+    Cities whose rows share one surface have no line and are left out; ``r2``
+    is NULL when all prices are equal.
+    """
+    x, y = F.col("surface").cast("double"), F.col("price").cast("double")
+    moments = clean_rows(spark, base).groupBy("city").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("surface").alias("_lo"),
+        F.max("surface").alias("_hi"),
+        F.avg(x).alias("_mx"),
+        F.avg(y).alias("_my"),
+        F.var_pop(x).alias("_vx"),
+        F.var_pop(y).alias("_vy"),
+        F.covar_pop(x, y).alias("_cxy"),
+    )
+    fitted = moments.where(F.col("_lo") < F.col("_hi")).withColumn("slope", F.col("_cxy") / F.col("_vx"))
+    r2 = F.when(F.col("_vy") > 0, F.col("_cxy") * F.col("_cxy") / (F.col("_vx") * F.col("_vy")))
+    return fitted.select(
+        "city",
+        "n_rows",
+        (F.col("_my") - F.col("slope") * F.col("_mx")).alias("intercept"),
+        "slope",
+        r2.alias("r2"),
+    )
+
+
+def repost_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """Links that are reposts of one listing: connected through an identical title, location and surface.
+
+    Each distinct (title, location, surface) is reduced to a SHA-256 digest,
+    so the graph's edges stay narrow whatever the title length.
+    """
+    checkpoint_root(spark)
+    raw = tables.raw_listings(spark, base).where(
+        F.col("title").isNotNull() & F.col("location").isNotNull() & F.col("surface").isNotNull()
+    )
+    card = F.unhex(F.sha2(F.to_json(F.array("title", "location", "surface")), 256))
+    edges = raw.select("link", card.alias("card"))
+    clusters = component_sizes(connected_components(edges, "link", "card"), "link")
+    return clusters.select("link", F.col("component").alias("cluster_id"), F.col("component_size").alias("cluster_size"))

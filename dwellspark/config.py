@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job session should carry; callers on a cluster size the
 # partition counts for their data.
@@ -55,3 +55,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input read in fewer partitions than the session's parallelism.
+
+    Parsing pages and files is CPU-bound, so a table held in one or two large
+    files would otherwise be parsed by as many tasks. An input that already
+    comes in enough partitions, as a large table does, is left as it is, with
+    no shuffle. Streaming inputs are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)

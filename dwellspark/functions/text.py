@@ -15,16 +15,22 @@ LOCATION_PREFIX = "Appartements dans"
 # Unicode white space as Python's str.strip() sees it: the Unicode White_Space
 # set plus the four ASCII information separators U+001C..U+001F.
 _WS = r"[\s\x{1c}-\x{1f}]"
-_OUTER_WS = rf"(?U)^{_WS}+|{_WS}+$"
 _INNER_WS_RUN = rf"(?U){_WS}+"
 
+# The same characters listed one by one, for trimming without a regular expression.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # An integer as the cleaner accepts it: optional sign, ASCII digits only.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
 def strip(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (unlike ``trim``)."""
-    return F.regexp_replace(c, _OUTER_WS, "")
+    """Remove leading and trailing Unicode white space (``trim`` removes only spaces)."""
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def collapse_space(c: Column) -> Column:

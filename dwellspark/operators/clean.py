@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dwellspark.functions.categories import HIGH_PRICE, LOW_PRICE, price_category
 from dwellspark.functions.text import (
@@ -24,6 +25,10 @@ from dwellspark.functions.text import (
 )
 from dwellspark.schemas import CLEAN_FIELDS, RAW_FIELDS, REJECT_REASONS
 
+# Column types a hash aggregate can keep in its buffer.
+_FIXED_WIDTH = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.BooleanType, T.TimestampType, T.DateType)
+
+
 class InvalidRowsError(ValueError):
     """Raised in ``fail`` mode when any deduplicated row fails validation."""
 
@@ -33,13 +38,21 @@ def dedup(raw: DataFrame, order_col: str = "src_seq", keys: list[str] | None = N
 
     NULLs compare equal. The aggregate is map-side combined, so a key held by
     a large share of the rows is reduced in every task before the shuffle.
-    Adds ``n_copies``, the group's size.
+    When the order column and the carried columns are fixed-width, each is
+    taken with ``min_by`` so the aggregate stays hash-based; otherwise the
+    first row is taken as the minimum of a struct, which needs a sort-based
+    aggregate. Adds ``n_copies``, the group's size.
     """
     keys = list(keys or RAW_FIELDS)
-    carried = [order_col, *[c for c in raw.columns if c not in keys and c != order_col]]
-    first = F.min(F.struct(*[F.col(c) for c in carried])).alias("_first")
-    grouped = raw.groupBy(*keys).agg(first, F.count(F.lit(1)).alias("n_copies"))
-    return grouped.select(*[F.col(f"_first.{c}").alias(c) for c in carried], *keys, "n_copies")
+    carried = [c for c in raw.columns if c not in keys and c != order_col]
+    count = F.count(F.lit(1)).alias("n_copies")
+    if all(isinstance(raw.schema[c].dataType, _FIXED_WIDTH) for c in [order_col, *carried]):
+        firsts = [F.min(order_col).alias(order_col), *[F.min_by(c, order_col).alias(c) for c in carried]]
+        grouped = raw.groupBy(*keys).agg(*firsts, count)
+        return grouped.select(order_col, *carried, *keys, "n_copies")
+    first = F.min(F.struct(*[F.col(c) for c in [order_col, *carried]])).alias("_first")
+    grouped = raw.groupBy(*keys).agg(first, count)
+    return grouped.select(*[F.col(f"_first.{c}").alias(c) for c in [order_col, *carried]], *keys, "n_copies")
 
 
 def copy_flags(raw: DataFrame, order_col: str = "src_seq") -> DataFrame:

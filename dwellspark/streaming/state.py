@@ -15,9 +15,14 @@ def _keep_first(order_cols: list[str]):
             return
         best = None
         for chunk in chunks:
-            top = chunk.sort_values(order_cols, kind="stable").head(1)
-            if best is None or tuple(top[order_cols].iloc[0]) < tuple(best[order_cols].iloc[0]):
-                best = top
+            if best is not None:
+                chunk = pd.concat([best, chunk], ignore_index=True)
+            if len(chunk) == 1:
+                best = chunk
+            elif len(order_cols) == 1:
+                best = chunk.loc[[chunk[order_cols[0]].idxmin()]]
+            else:
+                best = chunk.sort_values(order_cols, kind="stable").head(1)
         if best is not None:
             state.update((True,))
             yield best

@@ -71,3 +71,16 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() >= parallelism:
         return df
     return df.repartition(parallelism)
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()`` but runs the plan once (a
+    reliable RDD checkpoint computes it a second time to save it) and stores
+    compressed columns on the shared folder, so a lost executor loses
+    nothing and later scans read only the columns they need.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -6,7 +6,7 @@ as label; each round gives every group the smallest label of its nodes and
 every node the smallest label of its groups, two hops per round, until no
 label changes. Each round is two aggregations that are combined map-side, so
 a group holding a large share of the edges is reduced in every task before
-the shuffle. Labels are checkpointed every round to keep the plan short.
+the shuffle. Labels are written to the checkpoint folder every round to keep the plan short.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellspark.config import materialize
+
 
 def connected_components(edges: DataFrame, node: str, group: str, max_rounds: int = 100) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node of its component.
@@ -22,12 +24,12 @@ def connected_components(edges: DataFrame, node: str, group: str, max_rounds: in
     allowed. Node order is the column type's order (code points for strings).
     Raises when the labels have not settled after ``max_rounds`` rounds.
     """
-    pairs = edges.select(node, group).distinct().checkpoint()
-    labels = pairs.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
+    pairs = materialize(edges.select(node, group).distinct(), "graph-edges")
+    labels = materialize(pairs.select(node).distinct().withColumn("label", F.col(node)), "graph-labels")
     for _ in range(max_rounds):
         group_min = pairs.join(labels, node).groupBy(group).agg(F.min("label").alias("group_label"))
         spread = pairs.join(group_min, group).groupBy(node).agg(F.min("group_label").alias("label"))
-        spread = spread.checkpoint()
+        spread = materialize(spread, "graph-labels")
         moved = spread.alias("s").join(labels.alias("l"), node).where(F.col("s.label") < F.col("l.label"))
         labels = spread
         if moved.isEmpty():

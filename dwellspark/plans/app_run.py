@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellspark.config import scratch_path
+from dwellspark.config import materialize, scratch_path
 from dwellspark.operators.checks import assert_keys, assert_references
 from dwellspark.operators.clean import clean_columns, clean_listings
 from dwellspark.operators.star import build_star
@@ -30,7 +30,7 @@ def run_application(spark: SparkSession, pages: DataFrame, root: str) -> list[tu
     staged, errors = extract_to_staging(pages, f"{root}/raw_csv")
     steps = [("extracted", staged), ("card_errors", errors.count())]
     result = clean_listings(read_raw_csv(spark, f"{root}/raw_csv"), on_invalid="quarantine")
-    rejects = result.rejects.checkpoint()
+    rejects = materialize(result.rejects, "quarantine")
     write_clean_csv(clean_columns(result.clean), f"{root}/clean_csv")
     clean = read_clean_csv(spark, f"{root}/clean_csv")
     steps += [("rejected", rejects.count()), ("clean", clean.count())]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellspark.config import scratch_path
+from dwellspark.config import materialize, scratch_path
 from dwellspark.operators.checks import foreign_key_report, primary_key_report
 from dwellspark.operators.clean import CleanResult, clean_columns, clean_listings, dedup
 from dwellspark.operators.star import build_star
@@ -91,7 +91,7 @@ def reload_obt_append_job(spark: SparkSession, base: str) -> DataFrame:
     """Load the one big table twice from the same rows; ids continue on the second load."""
     target = ParquetWarehouse(spark, scratch_path(spark, "warehouse"))
     target.ensure_tables(("obt_annonce",))
-    clean = clean_rows(spark, base).checkpoint()
+    clean = materialize(clean_rows(spark, base), "clean")
     first = append_obt(target, clean)
     append_obt(target, clean)
     obt = target.read("obt_annonce")

@@ -112,6 +112,16 @@ def assess(
             "reject_reason": reject_reason(F.col("surface"), F.col("rooms"), F.col("baths"), F.col("price")),
         }
     )
+    # The filters of CleanResult use these flat conjunctions rather than the
+    # outcome: a filter is pushed below the projection with the parse
+    # expressions inlined, and a nested CASE over all of them is far slower.
+    valid = (
+        F.col("surface").isNotNull()
+        & F.col("rooms").isNotNull()
+        & F.col("baths").isNotNull()
+        & F.col("price").isNotNull()
+        & (F.col("surface") != 0)
+    )
     complete = F.lit(True)
     for c in CLEAN_FIELDS:
         complete = complete & F.col(c).isNotNull()
@@ -120,7 +130,7 @@ def assess(
         .when(complete, F.lit("clean"))
         .otherwise(F.lit("incomplete"))
     )
-    return parsed.withColumn("outcome", outcome)
+    return parsed.withColumns({"is_valid": valid, "is_clean": valid & complete, "outcome": outcome})
 
 
 @dataclass
@@ -137,13 +147,13 @@ class CleanResult:
     @property
     def clean(self) -> DataFrame:
         cols = ["src_seq", *CLEAN_FIELDS]
-        return self.assessed.where(F.col("outcome") == "clean").select(*cols, *self.lineage)
+        return self.assessed.where(F.col("is_clean")).select(*cols, *self.lineage)
 
     @property
     def rejects(self) -> DataFrame:
         """Rejected rows with their reason and raw field text."""
         extra = list(self.lineage)
-        return self.assessed.where(F.col("reject_reason").isNotNull()).select(
+        return self.assessed.where(~F.col("is_valid")).select(
             "src_seq",
             *extra,
             "reject_reason",
@@ -158,7 +168,7 @@ class CleanResult:
 
     @property
     def incomplete(self) -> DataFrame:
-        return self.assessed.where(F.col("outcome") == "incomplete")
+        return self.assessed.where(F.col("is_valid") & ~F.col("is_clean"))
 
 
 def clean_listings(

@@ -20,22 +20,23 @@ def _int(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
 
 
-# Clean listings: copies dropped (lowest src_seq kept), location split, numbers
-# validated, rejected and incomplete rows dropped, price per m² and band added.
-CLEAN_LISTINGS_SQL = f"""
+# Clean listing rows with their crawl and scrape time: copies dropped (lowest
+# src_seq kept), location split, numbers validated, rejected and incomplete
+# rows dropped, price per m² and band added.
+CLEAN_ROWS_SQL = f"""
 WITH firsts AS (
     SELECT * FROM raw_listings
     QUALIFY row_number() OVER (
         PARTITION BY title, price, location, surface, rooms, baths, link ORDER BY src_seq) = 1
 ), texts AS (
-    SELECT src_seq, title, price, location, link,
+    SELECT src_seq, crawl_id, scraped_at, title, price, location, link,
            string_split(replace(location, 'Appartements dans', ''), ',') AS parts,
            {_strip("replace(surface, 'm²', '')")} AS surface_text,
            {_strip("regexp_replace(rooms, 'chambres?', '', 'g')")} AS rooms_text,
            {_strip("regexp_replace(baths, 'sdbs?', '', 'g')")} AS baths_text
     FROM firsts
 ), parsed AS (
-    SELECT src_seq, title, price, location, link,
+    SELECT src_seq, crawl_id, scraped_at, title, price, location, link,
            {_int("surface_text")} AS surface,
            {_int("rooms_text")} AS rooms,
            {_int("baths_text")} AS baths,
@@ -52,12 +53,19 @@ WITH firsts AS (
       AND price IS NOT NULL AND surface <> 0
 )
 SELECT src_seq, title, price, location, surface, rooms, baths, link, city, neighborhood,
-       price_meter, price_category
+       price_meter, price_category, crawl_id, scraped_at
 FROM valid
 WHERE title IS NOT NULL AND location IS NOT NULL AND link IS NOT NULL
   AND city IS NOT NULL AND neighborhood IS NOT NULL
 """
 
+# The clean listing rows: src_seq and the eleven clean columns.
+CLEAN_LISTINGS_SQL = f"""
+SELECT src_seq, title, price, location, surface, rooms, baths, link, city, neighborhood,
+       price_meter, price_category
+FROM ({CLEAN_ROWS_SQL})
+"""
+
 # Exact 10th, 50th and 90th percentile of price per m² per city: the value at rank ceil(p*n/100).
 PRICE_METER_PERCENTILES_BY_CITY_SQL = f"""
 WITH clean AS ({CLEAN_LISTINGS_SQL}),
@@ -158,3 +166,59 @@ SELECT date_trunc('hour', scraped_at AT TIME ZONE 'UTC') AS window_start,
 FROM raw_listings WHERE location IS NOT NULL
 GROUP BY ALL
 """
+
+# Links whose price in their last row is below the price in their first, over rows with a price.
+PRICE_DROPS_SQL = """
+WITH priced AS (SELECT * FROM raw_listings WHERE price IS NOT NULL),
+per_link AS (
+    SELECT link, arg_min(price, src_seq) AS first_price, arg_max(price, src_seq) AS last_price,
+           count(DISTINCT price) AS n_prices
+    FROM priced GROUP BY link
+)
+SELECT link, first_price, last_price, first_price - last_price AS price_drop,
+       100.0 * (first_price - last_price) / first_price AS drop_pct, n_prices
+FROM per_link WHERE last_price < first_price
+"""
+
+# Clean row count and mean price per m² per (rooms, baths).
+ROOMS_BATHS_MATRIX_SQL = f"""
+SELECT rooms, baths, count(*) AS n_rows, avg(price_meter) AS avg_price_meter
+FROM ({CLEAN_LISTINGS_SQL}) GROUP BY rooms, baths
+"""
+
+# Share of each price category among a UTC month's clean rows.
+CATEGORY_SHARE_BY_MONTH_SQL = f"""
+WITH monthly AS (
+    SELECT CAST(date_trunc('month', scraped_at AT TIME ZONE 'UTC') AS DATE) AS month,
+           price_category, count(*) AS n_rows
+    FROM ({CLEAN_ROWS_SQL}) GROUP BY ALL
+)
+SELECT month, price_category, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY month) AS share
+FROM monthly
+"""
+
+# Rows scraped before the latest scrape time of an earlier row of the same crawl, with the lag.
+LATE_ROWS_REPORT_SQL = """
+WITH ordered AS (
+    SELECT src_seq, crawl_id, scraped_at,
+           max(scraped_at) OVER (PARTITION BY crawl_id ORDER BY src_seq
+                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest_before
+    FROM raw_listings
+)
+SELECT src_seq, crawl_id, scraped_at,
+       (epoch_us(latest_before) - epoch_us(scraped_at)) // 1000000 AS lag_seconds
+FROM ordered WHERE scraped_at < latest_before
+"""
+
+# The five cheapest current listings per m² in each city, ties by link.
+CHEAPEST_PER_CITY_SQL = f"""
+WITH latest AS (
+    SELECT * FROM ({CLEAN_LISTINGS_SQL})
+    QUALIFY row_number() OVER (PARTITION BY link ORDER BY src_seq DESC) = 1
+), ranked AS (
+    SELECT city, CAST(row_number() OVER (PARTITION BY city ORDER BY price_meter, link) AS INTEGER) AS rank,
+           link, price, surface, price_meter
+    FROM latest
+)
+SELECT * FROM ranked WHERE rank <= 5
+"""

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
 
 
 def normalized(df: pd.DataFrame) -> list[tuple]:
-    """Rows as tuples sorted by their text form; timestamps as naive UTC, NaN and NaT as None."""
+    """Rows as tuples sorted by their text form; timestamps as naive UTC, dates as midnight, NaN and NaT as None."""
     out = df.copy()
     for c in out.columns:
         if isinstance(out[c].dtype, pd.DatetimeTZDtype):
@@ -21,6 +22,8 @@ def normalized(df: pd.DataFrame) -> list[tuple]:
                 vals.append(None)
             elif isinstance(v, pd.Timestamp):
                 vals.append(v.to_pydatetime())
+            elif isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+                vals.append(dt.datetime(v.year, v.month, v.day))
             elif hasattr(v, "item"):
                 vals.append(v.item())
             else:

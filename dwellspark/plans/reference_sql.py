@@ -222,3 +222,80 @@ WITH latest AS (
 )
 SELECT * FROM ranked WHERE rank <= 5
 """
+
+# Links with more than one distinct title among their clean rows, with the first title.
+RETITLED_LINKS_SQL = f"""
+SELECT link, count(DISTINCT title) AS n_titles, arg_min(title, src_seq) AS first_title
+FROM ({CLEAN_LISTINGS_SQL}) GROUP BY link HAVING count(DISTINCT title) > 1
+"""
+
+# Link texts before the first '?' or '#' held by more than one distinct link.
+LINK_VARIANTS_SQL = """
+SELECT regexp_extract(link, '^[^?#]*') AS base_link, count(DISTINCT link) AS n_variants, count(*) AS n_rows
+FROM raw_listings GROUP BY 1 HAVING count(DISTINCT link) > 1
+"""
+
+# Links on at least half of a crawl's pages, with their rows and share of the crawl's rows.
+SPONSORED_LINKS_SQL = """
+WITH crawls AS (
+    SELECT crawl_id, count(DISTINCT page_no) AS n_pages, count(*) AS crawl_rows
+    FROM raw_listings GROUP BY crawl_id
+), links AS (
+    SELECT crawl_id, link, count(DISTINCT page_no) AS pages_with_link, count(*) AS n_rows
+    FROM raw_listings GROUP BY crawl_id, link
+)
+SELECT l.crawl_id, l.link, l.pages_with_link, l.n_rows, l.n_rows / c.crawl_rows AS share
+FROM links l JOIN crawls c USING (crawl_id)
+WHERE 2 * l.pages_with_link >= c.n_pages
+"""
+
+# Links of a profile's crawls missing from its latest staged crawl with rows.
+VANISHED_LINKS_SQL = """
+WITH runs AS (
+    SELECT crawl_id, profile_id, started_at FROM crawl_runs
+    WHERE mode = 'staged' AND crawl_id IN (SELECT crawl_id FROM raw_listings)
+), latest AS (
+    SELECT profile_id, arg_max(crawl_id, (started_at, crawl_id)) AS latest_crawl FROM runs GROUP BY profile_id
+)
+SELECT runs.profile_id, r.link, max(r.crawl_id) AS last_crawl
+FROM raw_listings r JOIN runs USING (crawl_id) JOIN latest USING (profile_id)
+GROUP BY runs.profile_id, r.link, latest.latest_crawl
+HAVING NOT bool_or(r.crawl_id = latest.latest_crawl)
+"""
+
+# Distinct links and the lower median price per m² per UTC day and city.
+DAILY_CITY_ACTIVITY_SQL = f"""
+WITH rows AS (
+    SELECT CAST(scraped_at AT TIME ZONE 'UTC' AS DATE) AS day, city, link, price_meter,
+           row_number() OVER (PARTITION BY CAST(scraped_at AT TIME ZONE 'UTC' AS DATE), city
+                              ORDER BY price_meter) AS r,
+           count(*) OVER (PARTITION BY CAST(scraped_at AT TIME ZONE 'UTC' AS DATE), city) AS n
+    FROM ({CLEAN_ROWS_SQL})
+)
+SELECT day, city, count(DISTINCT link) AS n_links,
+       max(price_meter) FILTER (WHERE r = ceil(n / 2.0)) AS median_price_meter
+FROM rows GROUP BY day, city
+"""
+
+# Lower median price per m² per city and UTC month, against the city's previous month with rows.
+MONTHLY_PRICE_INDEX_SQL = f"""
+WITH rows AS (
+    SELECT city, CAST(date_trunc('month', scraped_at AT TIME ZONE 'UTC') AS DATE) AS month, price_meter
+    FROM ({CLEAN_ROWS_SQL})
+), ranked AS (
+    SELECT city, month, price_meter,
+           row_number() OVER (PARTITION BY city, month ORDER BY price_meter) AS r,
+           count(*) OVER (PARTITION BY city, month) AS n
+    FROM rows
+), medians AS (
+    SELECT city, month, max(price_meter) FILTER (WHERE r = ceil(n / 2.0)) AS median_price_meter
+    FROM ranked GROUP BY city, month
+), indexed AS (
+    SELECT city, month, median_price_meter,
+           lag(median_price_meter) OVER (PARTITION BY city ORDER BY month) AS prev_median
+    FROM medians
+)
+SELECT city, month, median_price_meter, prev_median,
+       100.0 * (median_price_meter - prev_median) / prev_median AS change_pct
+FROM indexed
+"""

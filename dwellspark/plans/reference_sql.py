@@ -299,3 +299,64 @@ SELECT city, month, median_price_meter, prev_median,
        100.0 * (median_price_meter - prev_median) / prev_median AS change_pct
 FROM indexed
 """
+
+# Clean rows and mean price per 25 m² surface band (300 and above together) and room count.
+SURFACE_ROOMS_HISTOGRAM_SQL = f"""
+SELECT CAST(least(floor(surface / 25) * 25, 300) AS INTEGER) AS surface_band, rooms,
+       count(*) AS n_rows, avg(price) AS avg_price
+FROM ({CLEAN_LISTINGS_SQL}) GROUP BY 1, 2
+"""
+
+# Each link's latest clean price per m² against the mean of its city and neighborhood.
+PRICE_VS_NEIGHBORHOOD_SQL = f"""
+WITH latest AS (
+    SELECT link, city, nullif(neighborhood, '') AS neighborhood, price_meter FROM ({CLEAN_LISTINGS_SQL})
+    QUALIFY row_number() OVER (PARTITION BY link ORDER BY src_seq DESC) = 1
+), averaged AS (
+    SELECT *, avg(price_meter) OVER (PARTITION BY city, neighborhood) AS hood_avg FROM latest
+)
+SELECT link, city, neighborhood, price_meter, hood_avg, price_meter / hood_avg AS ratio FROM averaged
+"""
+
+# Inclusive bound test where a NULL bound is no bound and a NULL value fails any bound.
+def _within(value: str, low: str, high: str) -> str:
+    return f"(({low} IS NULL OR {value} >= {low}) AND ({high} IS NULL OR {value} <= {high}))"
+
+
+_MATCHES = " AND ".join(
+    [
+        _within("c.price", "p.price_min", "p.price_max"),
+        _within("c.surface", "p.surface_min", "p.surface_max"),
+        _within("c.rooms", "p.rooms_min", "p.rooms_max"),
+        _within("c.baths", "p.baths_min", "p.baths_max"),
+        "(NOT p.has_price OR c.price IS NOT NULL)",
+    ]
+)
+
+# Every (profile, clean row) pair where the row lies within the profile's bounds.
+SEARCH_FILTER_SQL = f"""
+SELECT p.profile_id, c.src_seq, c.price, c.surface, c.rooms, c.baths
+FROM search_profiles p JOIN ({CLEAN_LISTINGS_SQL}) c ON {_MATCHES}
+"""
+
+# Matching clean rows and distinct links per search profile, zero when none match.
+PROFILE_MATCH_COUNTS_SQL = f"""
+SELECT p.profile_id, count(c.src_seq) AS n_rows, count(DISTINCT c.link) AS n_links
+FROM search_profiles p LEFT JOIN ({CLEAN_LISTINGS_SQL}) c ON {_MATCHES}
+GROUP BY p.profile_id
+"""
+
+# Clean rows outside the bounds of the profile whose crawl found them, with the failed fields.
+OUT_OF_BOUNDS_LISTINGS_SQL = f"""
+WITH checked AS (
+    SELECT c.src_seq, c.crawl_id, p.profile_id,
+           list_filter([
+               CASE WHEN NOT {_within("c.price", "p.price_min", "p.price_max")} THEN 'price' END,
+               CASE WHEN NOT {_within("c.surface", "p.surface_min", "p.surface_max")} THEN 'surface' END,
+               CASE WHEN NOT {_within("c.rooms", "p.rooms_min", "p.rooms_max")} THEN 'rooms' END,
+               CASE WHEN NOT {_within("c.baths", "p.baths_min", "p.baths_max")} THEN 'baths' END
+           ], lambda x: x IS NOT NULL) AS violations
+    FROM ({CLEAN_ROWS_SQL}) c JOIN crawl_runs r USING (crawl_id) JOIN search_profiles p USING (profile_id)
+)
+SELECT * FROM checked WHERE len(violations) > 0
+"""

@@ -18,7 +18,11 @@ def normalized(df: pd.DataFrame) -> list[tuple]:
     for row in out.itertuples(index=False):
         vals = []
         for v in row:
-            if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
+            if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not hasattr(v, "item"):
+                vals.append(tuple(v))
+            elif hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+                vals.append(tuple(v.tolist()))
+            elif v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
                 vals.append(None)
             elif isinstance(v, pd.Timestamp):
                 vals.append(v.to_pydatetime())

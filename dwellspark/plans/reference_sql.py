@@ -360,3 +360,56 @@ WITH checked AS (
 )
 SELECT * FROM checked WHERE len(violations) > 0
 """
+
+# Price per m² summary per city and neighborhood over each link's latest clean row.
+PRICE_METER_BY_NEIGHBORHOOD_SQL = f"""
+WITH latest AS (
+    SELECT city, nullif(neighborhood, '') AS neighborhood, price_meter FROM ({CLEAN_LISTINGS_SQL})
+    QUALIFY row_number() OVER (PARTITION BY link ORDER BY src_seq DESC) = 1
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY city, neighborhood ORDER BY price_meter) AS r,
+           count(*) OVER (PARTITION BY city, neighborhood) AS n
+    FROM latest
+)
+SELECT city, neighborhood, count(*) AS n_links, min(price_meter) AS min_price_meter,
+       max(price_meter) AS max_price_meter, avg(price_meter) AS avg_price_meter,
+       max(price_meter) FILTER (WHERE r = ceil(n / 2.0)) AS median_price_meter
+FROM ranked GROUP BY city, neighborhood
+"""
+
+# Raw rows without exact copies: the lowest src_seq of each group equal on the seven fields.
+DEDUP_LISTINGS_SQL = """
+SELECT src_seq, crawl_id, title, price, location, surface, rooms, baths, link,
+       count(*) OVER (PARTITION BY title, price, location, surface, rooms, baths, link) AS n_copies
+FROM raw_listings
+QUALIFY row_number() OVER (PARTITION BY title, price, location, surface, rooms, baths, link ORDER BY src_seq) = 1
+"""
+
+# Run count, mean minutes and pages per minute of finished crawls by profile and status.
+CRAWL_DURATIONS_SQL = """
+WITH runs AS (
+    SELECT profile_id, status, pages_visited,
+           (epoch_us(finished_at) - epoch_us(started_at)) / 60e6 AS minutes
+    FROM crawl_runs WHERE finished_at IS NOT NULL
+)
+SELECT profile_id, status, count(*) AS n_runs, avg(minutes) AS avg_minutes,
+       sum(pages_visited) / sum(minutes) AS pages_per_minute
+FROM runs GROUP BY profile_id, status
+"""
+
+# Rows of each star table after a refresh, counted from the clean rows.
+DIMENSION_SIZES_SQL = f"""
+WITH clean AS ({CLEAN_LISTINGS_SQL})
+SELECT 'dim_location' AS table_name, count(*) AS n_rows
+    FROM (SELECT DISTINCT city, nullif(neighborhood, '') FROM clean)
+UNION ALL SELECT 'dim_price_category', count(DISTINCT price_category) FROM clean
+UNION ALL SELECT 'dim_property', count(*) FROM (SELECT DISTINCT title, link FROM clean)
+UNION ALL SELECT 'fact_annonce', count(*) FROM clean
+"""
+
+# The one big table after one load into an empty target: ids 1.. in src_seq order.
+LOAD_OBT_SQL = f"""
+SELECT row_number() OVER (ORDER BY src_seq) AS annonce_id, title, price, location, surface, rooms, baths,
+       link, city, nullif(neighborhood, '') AS neighborhood, price_meter, price_category
+FROM ({CLEAN_LISTINGS_SQL})
+"""

@@ -20,11 +20,10 @@ def _int(text: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '[+-]?[0-9]+') THEN TRY_CAST({text} AS INTEGER) END"
 
 
-# Clean listing rows with their crawl and scrape time: copies dropped (lowest
-# src_seq kept), location split, numbers validated, rejected and incomplete
-# rows dropped, price per m² and band added.
-CLEAN_ROWS_SQL = f"""
-WITH firsts AS (
+# Deduplicated raw rows (lowest src_seq kept) with location split and numbers
+# parsed: the CTEs ``firsts``, ``texts`` and ``parsed``.
+_PARSED_CTES = f"""
+firsts AS (
     SELECT * FROM raw_listings
     QUALIFY row_number() OVER (
         PARTITION BY title, price, location, surface, rooms, baths, link ORDER BY src_seq) = 1
@@ -43,7 +42,13 @@ WITH firsts AS (
            {_strip("parts[1]")} AS city,
            CASE WHEN len(parts) >= 2 THEN {_strip("parts[2]")} END AS neighborhood
     FROM texts
-), valid AS (
+)
+"""
+
+# Clean listing rows with their crawl and scrape time: rejected and incomplete
+# rows dropped, price per m² and band added.
+CLEAN_ROWS_SQL = f"""
+WITH {_PARSED_CTES}, valid AS (
     SELECT *,
            CAST(sign(price) * sign(surface) * (abs(price) // abs(surface)) AS BIGINT) AS price_meter,
            CASE WHEN price <= 500000 THEN 'Low' WHEN price >= 1000000 THEN 'High' ELSE 'Medium' END
@@ -413,3 +418,93 @@ SELECT row_number() OVER (ORDER BY src_seq) AS annonce_id, title, price, locatio
        link, city, nullif(neighborhood, '') AS neighborhood, price_meter, price_category
 FROM ({CLEAN_LISTINGS_SQL})
 """
+
+# Deduplicated rows per crawl by outcome: the first failing check, else
+# incomplete when a kept text field is NULL, else clean.
+REJECT_REASONS_BY_CRAWL_SQL = f"""
+WITH {_PARSED_CTES}, assessed AS (
+    SELECT crawl_id,
+           CASE WHEN surface IS NULL THEN 'bad_surface'
+                WHEN rooms IS NULL THEN 'bad_rooms'
+                WHEN baths IS NULL THEN 'bad_baths'
+                WHEN price IS NULL THEN 'missing_price'
+                WHEN surface = 0 THEN 'zero_surface'
+                WHEN title IS NULL OR location IS NULL OR link IS NULL
+                     OR city IS NULL OR neighborhood IS NULL THEN 'incomplete'
+                ELSE 'clean' END AS outcome
+    FROM parsed
+)
+SELECT crawl_id, outcome, count(*) AS n_rows FROM assessed GROUP BY crawl_id, outcome
+"""
+
+# Per staged crawl: pages, raw rows, kept rows, rejected and clean kept rows.
+RUN_COUNTS_SQL = f"""
+WITH {_PARSED_CTES}, kept AS (
+    SELECT crawl_id, count(*) AS n_distinct,
+           count(*) FILTER (WHERE surface IS NULL OR rooms IS NULL OR baths IS NULL
+                            OR price IS NULL OR surface = 0) AS n_rejected
+    FROM parsed GROUP BY crawl_id
+), clean AS (
+    SELECT crawl_id, count(*) AS n_clean FROM ({CLEAN_ROWS_SQL}) GROUP BY crawl_id
+), raw AS (
+    SELECT crawl_id, count(DISTINCT page_no) AS n_pages, count(*) AS n_rows
+    FROM raw_listings GROUP BY crawl_id
+)
+SELECT r.crawl_id, coalesce(raw.n_pages, 0) AS n_pages, coalesce(raw.n_rows, 0) AS n_rows,
+       coalesce(kept.n_distinct, 0) AS n_distinct, coalesce(kept.n_rejected, 0) AS n_rejected,
+       coalesce(clean.n_clean, 0) AS n_clean
+FROM crawl_runs r
+LEFT JOIN raw ON raw.crawl_id = r.crawl_id
+LEFT JOIN kept ON kept.crawl_id = r.crawl_id
+LEFT JOIN clean ON clean.crawl_id = r.crawl_id
+WHERE r.mode = 'staged'
+"""
+
+# Per link, the priced rows whose price differs from the link's previous priced row.
+PRICE_HISTORY_BY_LINK_SQL = """
+WITH priced AS (
+    SELECT link, price, src_seq, scraped_at,
+           lag(price) OVER (PARTITION BY link ORDER BY src_seq) AS prev_price
+    FROM raw_listings WHERE price IS NOT NULL
+)
+SELECT link, CAST(row_number() OVER (PARTITION BY link ORDER BY src_seq) AS INTEGER) AS change_no,
+       price, src_seq, scraped_at
+FROM priced WHERE prev_price IS NULL OR prev_price <> price
+"""
+
+# (crawl, page number) pairs saved more than once and whether all their html is equal.
+DUPLICATE_PAGE_FETCHES_SQL = """
+SELECT crawl_id, page_no, count(*) AS n_fetches, min(page_id) AS first_page_id,
+       count(DISTINCT html) <= 1 AND (count(html) = 0 OR count(html) = count(*)) AS same_html
+FROM listing_pages GROUP BY crawl_id, page_no HAVING count(*) > 1
+"""
+
+# Per snapshot crawl: saved page numbers, those missing from 1..pages_visited,
+# those above it, and failed fetches.
+CRAWL_PAGE_GAPS_SQL = """
+WITH runs AS (
+    SELECT crawl_id, pages_visited FROM crawl_runs WHERE mode = 'snapshot'
+), saved AS (
+    SELECT DISTINCT crawl_id, page_no FROM listing_pages WHERE page_no IS NOT NULL
+), expected AS (
+    SELECT crawl_id, CAST(unnest(range(1, pages_visited + 1)) AS INTEGER) AS page_no
+    FROM runs WHERE pages_visited >= 1
+), missing AS (
+    SELECT e.crawl_id, list(e.page_no ORDER BY e.page_no) AS missing
+    FROM expected e ANTI JOIN saved s ON e.crawl_id = s.crawl_id AND e.page_no = s.page_no
+    GROUP BY e.crawl_id
+), per_saved AS (
+    SELECT s.crawl_id, count(*) AS n_saved,
+           count(*) FILTER (WHERE s.page_no > r.pages_visited) AS extra
+    FROM saved s JOIN runs r ON r.crawl_id = s.crawl_id GROUP BY s.crawl_id
+), failed AS (
+    SELECT crawl_id, count(*) FILTER (WHERE html IS NULL) AS n_failed FROM listing_pages GROUP BY crawl_id
+)
+SELECT r.crawl_id, r.pages_visited, coalesce(p.n_saved, 0) AS n_saved,
+       coalesce(m.missing, []::INTEGER[]) AS missing, coalesce(p.extra, 0) AS extra,
+       coalesce(f.n_failed, 0) AS n_failed
+FROM runs r
+LEFT JOIN per_saved p ON p.crawl_id = r.crawl_id
+LEFT JOIN missing m ON m.crawl_id = r.crawl_id
+LEFT JOIN failed f ON f.crawl_id = r.crawl_id
+"""

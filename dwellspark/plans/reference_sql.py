@@ -508,3 +508,11 @@ LEFT JOIN per_saved p ON p.crawl_id = r.crawl_id
 LEFT JOIN missing m ON m.crawl_id = r.crawl_id
 LEFT JOIN failed f ON f.crawl_id = r.crawl_id
 """
+
+# Listing count and mean price per m² by cleaned city text and price band: every
+# clean row is one fact row and always has a band, so the star join keeps them all.
+LISTINGS_BY_CITY_CATEGORY_SQL = f"""
+SELECT city, price_category, count(*) AS n_listings, avg(price_meter) AS avg_price_meter
+FROM ({CLEAN_LISTINGS_SQL})
+GROUP BY city, price_category
+"""

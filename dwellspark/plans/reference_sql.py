@@ -516,3 +516,31 @@ SELECT city, price_category, count(*) AS n_listings, avg(price_meter) AS avg_pri
 FROM ({CLEAN_LISTINGS_SQL})
 GROUP BY city, price_category
 """
+
+# Key values that are NULL or repeated in each table with a unique key.
+CHECK_PRIMARY_KEYS_SQL = """
+SELECT 'raw_listings' AS table_name, CAST(src_seq AS BIGINT) AS key_value, count(*) AS n_rows
+    FROM raw_listings GROUP BY src_seq HAVING src_seq IS NULL OR count(*) > 1
+UNION ALL SELECT 'crawl_runs', CAST(crawl_id AS BIGINT), count(*)
+    FROM crawl_runs GROUP BY crawl_id HAVING crawl_id IS NULL OR count(*) > 1
+UNION ALL SELECT 'listing_pages', CAST(page_id AS BIGINT), count(*)
+    FROM listing_pages GROUP BY page_id HAVING page_id IS NULL OR count(*) > 1
+UNION ALL SELECT 'staging_files', CAST(file_id AS BIGINT), count(*)
+    FROM staging_files GROUP BY file_id HAVING file_id IS NULL OR count(*) > 1
+"""
+
+# Non-NULL crawl and profile references with no parent row, counted per value.
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'raw_listings' AS child_table, CAST(c.crawl_id AS BIGINT) AS ref_value, count(*) AS n_rows
+    FROM raw_listings c ANTI JOIN crawl_runs p ON c.crawl_id = p.crawl_id
+    WHERE c.crawl_id IS NOT NULL GROUP BY c.crawl_id
+UNION ALL SELECT 'listing_pages', CAST(c.crawl_id AS BIGINT), count(*)
+    FROM listing_pages c ANTI JOIN crawl_runs p ON c.crawl_id = p.crawl_id
+    WHERE c.crawl_id IS NOT NULL GROUP BY c.crawl_id
+UNION ALL SELECT 'staging_files', CAST(c.crawl_id AS BIGINT), count(*)
+    FROM staging_files c ANTI JOIN crawl_runs p ON c.crawl_id = p.crawl_id
+    WHERE c.crawl_id IS NOT NULL GROUP BY c.crawl_id
+UNION ALL SELECT 'crawl_runs', CAST(c.profile_id AS BIGINT), count(*)
+    FROM crawl_runs c ANTI JOIN search_profiles p ON c.profile_id = p.profile_id
+    WHERE c.profile_id IS NOT NULL GROUP BY c.profile_id
+"""

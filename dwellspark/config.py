@@ -19,6 +19,10 @@ DEFAULT_CONF = {
 }
 
 
+# Scratch tables written by this process.
+_written: set[str] = set()
+
+
 def build_session(master: str | None = None, app_name: str = "dwellspark", **conf: str) -> SparkSession:
     """Create or reuse a session with the job defaults plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)
@@ -73,6 +77,23 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(parallelism)
 
 
+def write_scratch(df: DataFrame, name: str = "stage") -> str:
+    """Write ``df`` as a Parquet table under the checkpoint folder and return its path."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    _written.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove a table that ``write_scratch`` wrote in this run, once nothing reads it any more."""
+    if path not in _written:
+        raise ValueError(f"not written by this run: {path}")
+    _written.discard(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
 
@@ -81,6 +102,4 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     compressed columns on the shared folder, so a lost executor loses
     nothing and later scans read only the columns they need.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.parquet(write_scratch(df, name))

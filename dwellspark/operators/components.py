@@ -1,40 +1,68 @@
-"""Connected components of a bipartite graph by minimum-label propagation.
-
-Nodes (such as listing links) are joined through shared groups (such as an
-identical title, location and surface). Every node starts with its own value
-as label; each round gives every group the smallest label of its nodes and
-every node the smallest label of its groups, two hops per round, until no
-label changes. Each round is two aggregations that are combined map-side, so
-a group holding a large share of the edges is reduced in every task before
-the shuffle. Labels are written to the checkpoint folder every round to keep the plan short.
+"""Connected components of large graphs by alternating star contractions.
+
+Links are rewritten until every component is a star around its smallest node.
+A large-star step hangs each node's larger neighbours on its smallest
+neighbour; a small-star step does the same with its smaller neighbours. Both
+keep components as they are and shorten paths geometrically, so a chain of a
+thousand links settles in about ten rounds. Each step is one aggregation,
+combined map-side, and one join, so a node with a large share of the links is
+reduced in every task before the shuffle. Links are written to the checkpoint
+folder every round to keep the plan short.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellspark.config import materialize
+from dwellspark.config import remove_scratch, write_scratch
 
 
-def connected_components(edges: DataFrame, node: str, group: str, max_rounds: int = 100) -> DataFrame:
-    """``(node, component)`` where ``component`` is the smallest node of its component.
+def _to_smallest(links: DataFrame, keep: Column) -> DataFrame:
+    """Links ``(v, smallest of u's neighbourhood)`` for the neighbours ``v`` of ``u`` that ``keep`` selects."""
+    smallest = links.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return links.where(keep).join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
 
-    ``edges`` holds one row per (node, group) membership; duplicates are
+
+def link_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``(node, component)`` for every node of an undirected link table.
+
+    ``component`` is the smallest node that can be reached, the node itself
+    included. Links with a NULL end are ignored, repeated and self links are
     allowed. Node order is the column type's order (code points for strings).
-    Raises when the labels have not settled after ``max_rounds`` rounds.
     """
-    pairs = materialize(edges.select(node, group).distinct(), "graph-edges")
-    labels = materialize(pairs.select(node).distinct().withColumn("label", F.col(node)), "graph-labels")
-    for _ in range(max_rounds):
-        group_min = pairs.join(labels, node).groupBy(group).agg(F.min("label").alias("group_label"))
-        spread = pairs.join(group_min, group).groupBy(node).agg(F.min("group_label").alias("label"))
-        spread = materialize(spread, "graph-labels")
-        moved = spread.alias("s").join(labels.alias("l"), node).where(F.col("s.label") < F.col("l.label"))
-        labels = spread
-        if moved.isEmpty():
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    links = links.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    spark = links.sparkSession
+    path = write_scratch(links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
+    seen = None
+    while True:
+        links = spark.read.parquet(path)
+        # The order of the links doesn't matter, so a sum of hashes tells whether they changed.
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first()
+        if state == seen:
+            break
+        seen = state
+        both = links.where("u <> v").unionByName(links.where("u <> v").select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _to_smallest(both, F.col("v") > F.col("u")).unionByName(links.where("u = v"))
+        down = large.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+        roots = down.groupBy("u").agg(F.min("v").alias("v"))
+        small = _to_smallest(down, F.col("v") < F.col("u")).unionByName(roots)
+        done, path = path, write_scratch(small.distinct(), "links")
+        remove_scratch(spark, done)
+    ends = links.select("u", "v").unionByName(links.select(F.col("v").alias("u"), "v"))
+    return ends.groupBy(F.col("u").alias("node")).agg(F.min("v").alias("component"))
+
+
+def connected_components(edges: DataFrame, node: str, group: str) -> DataFrame:
+    """``(node, component)`` of nodes joined through shared groups, such as links with an identical title.
+
+    ``edges`` holds one row per (node, group) membership; duplicates are
+    allowed. Every node is linked to its group's smallest node, so a group adds
+    as many links as it has nodes.
+    """
+    smallest = edges.groupBy(group).agg(F.min(node).alias("_smallest"))
+    links = edges.join(smallest, group).select(node, "_smallest")
+    return link_components(links, node, "_smallest").withColumnRenamed("node", node)
 
 
 def component_sizes(components: DataFrame, node: str) -> DataFrame:

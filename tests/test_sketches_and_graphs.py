@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
-from dwellspark.operators.components import component_sizes, connected_components
+from dwellspark.operators.components import component_sizes, connected_components, link_components
 from dwellspark.operators.sketches import heavy_hitters
 
 
@@ -60,3 +60,13 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "link string, grp string")
     got = {r["link"]: (r["component"], r["component_size"]) for r in component_sizes(connected_components(df, "link", "grp"), "link").collect()}
     assert got == union_find(edges)
+
+
+def test_long_chain_settles_without_a_round_limit(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(1000)] + [(7, 7), (2000, 2000), (None, 3)], "a long, b long")
+    got = {r["node"]: r["component"] for r in link_components(chain, "a", "b").collect()}
+    assert got == {**dict.fromkeys(range(1001), 0), 2000: 2000}
+
+
+def test_no_links_give_no_components(spark):
+    assert link_components(spark.createDataFrame([], "a long, b long"), "a", "b").collect() == []

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dwellspark.config import materialize
 from dwellspark.llm.bitfilter import bit_filter, passes
-from dwellspark.llm.words import WordHashes, text_bytes
+from dwellspark.llm.words import text_bytes, word_hashes
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 GAP = np.uint64(0)
@@ -76,20 +76,13 @@ def tiled_words(item: np.ndarray, text: np.ndarray, min_match: int) -> int:
     return int(len(item) - free_item.sum())
 
 
-def _hashed(text: bytes, hashes: WordHashes) -> np.ndarray:
-    words = text.lower().split()
-    return np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words))
-
-
 def _item_words(min_match: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            words = [_hashed(text, hashes) for text in text_bytes(batch.column(1))]
+            words = [word_hashes(text.lower()) for text in text_bytes(batch.column(1))]
             parts = words, [run_hashes(w, min_match) for w in words]
             columns = [pa.array([x.view(np.int64) for x in part], pa.list_(pa.int64())) for part in parts]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["item_id", "words", "seeds"])
-            hashes.trim()
 
     return run
 
@@ -98,11 +91,11 @@ def _fragments(filter_, min_match: int):
     """Per document with any seed that passes the filter: its words under such seeds, with a gap between fragments."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, bits = WordHashes(), filter_.value
+        bits = filter_.value
         for batch in batches:
             rows, words, seeds = [], [], []
             for row, text in enumerate(text_bytes(batch.column(1))):
-                own = _hashed(text, hashes)
+                own = word_hashes(text.lower())
                 found = run_hashes(own, min_match)
                 hits = np.flatnonzero(passes(bits, found))
                 if len(hits):
@@ -114,8 +107,7 @@ def _fragments(filter_, min_match: int):
                     rows.append(row)
                     words.append(np.where(covered, np.append(own, GAP), GAP)[kept].view(np.int64))
                     seeds.append(np.unique(found[hits]).view(np.int64))
-                hashes.trim()
-            columns = [pa.array(x, pa.list_(pa.int64())) for x in (words, seeds)]
+                columns = [pa.array(x, pa.list_(pa.int64())) for x in (words, seeds)]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns], ["doc_id", "text_words", "text_seeds"])
 
     return run

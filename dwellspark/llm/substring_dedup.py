@@ -24,33 +24,34 @@ from dwellspark.config import materialize
 from dwellspark.llm.bitfilter import bit_filter, passes
 from dwellspark.llm.decontaminate import run_hashes
 from dwellspark.llm.fm_index import FMIndex
-from dwellspark.llm.words import WordHashes, text_bytes
+from dwellspark.llm.words import MIX, text_bytes, word_hashes
 
 ANCHOR_WORDS = 5
 FILTER_BITS = 27
 SHARD_WORDS = 1_000_000
 
 
-def _anchors(words: list[bytes], hashes: WordHashes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _anchors(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with the same anchor: the anchor's hash, the first window and the end of the last."""
-    if len(words) < window:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     size = min(ANCHOR_WORDS, window)
-    runs = run_hashes(np.fromiter(map(hashes.__getitem__, words), dtype=np.uint64, count=len(words)), size)
-    runs = (runs ^ (runs >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
-    places = np.lib.stride_tricks.sliding_window_view(runs, window - size + 1).argmin(axis=1) + np.arange(len(words) - window + 1)
-    firsts = np.flatnonzero(np.diff(places, prepend=-1))
-    return runs[places[firsts]], firsts, np.append(firsts[1:], len(places)) + window - 1
+    lowest = run_hashes(word_hashes(text), size)
+    lowest = (lowest ^ (lowest >> np.uint64(31))) * MIX
+    # The minimum over every window, by doubling the span that each value covers.
+    span, wanted = 1, window - size + 1
+    while span < wanted and len(lowest):
+        step = min(span, wanted - span)
+        lowest = np.minimum(lowest[:-step], lowest[step:])
+        span += step
+    if not len(lowest):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    firsts = np.flatnonzero(np.concatenate(([True], lowest[1:] != lowest[:-1])))
+    return lowest[firsts], firsts, np.append(firsts[1:], len(lowest)) + window - 1
 
 
 def _document_anchors(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            found = []
-            for text in text_bytes(batch.column(1)):
-                found.append(np.unique(_anchors(text.split(), hashes, window)[0]))
-                hashes.trim()
+            found = [np.unique(_anchors(text, window)[0]) for text in text_bytes(batch.column(1))]
             rows = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
             anchors = np.concatenate(found) if found else np.zeros(0, np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(anchors.view(np.int64))], ["doc_id", "anchor"])
@@ -62,20 +63,18 @@ def _stretches(window: int, repeated):
     """The words around every anchor that may stand in several documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
                 rows, anchors, starts, texts = [], [], [], []
                 for row, text in enumerate(text_bytes(batch.column(2))):
-                    words = text.split()
-                    anchor, first, end = _anchors(words, hashes, window)
+                    anchor, first, end = _anchors(text, window)
                     kept = passes(repeated.value, anchor)
+                    words = text.split() if kept.any() else []
                     anchors.append(anchor[kept])
                     starts.append(first[kept])
                     rows += [row] * int(kept.sum())
                     texts += [b" ".join(words[a:b]) for a, b in zip(first[kept].tolist(), end[kept].tolist())]
-                    hashes.trim()
                 rows = pa.array(rows, pa.int64())
                 columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(np.concatenate(anchors).view(np.int64))]
                 columns += [pa.array(np.concatenate(starts).astype(np.int32)), pa.array(texts, pa.binary())]

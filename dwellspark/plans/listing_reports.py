@@ -8,7 +8,7 @@ could meet a hot key, and per-group rankings use group limits.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,8 +23,11 @@ from dwellspark.plans.warehouse_jobs import clean_result, clean_rows
 from dwellspark.schemas import RAW_FIELDS, REJECT_REASONS
 from dwellspark.sources import tables
 
-# Larger profile tables are matched in slices of this many profiles, each slice broadcast.
-PROFILE_BROADCAST_ROWS = 10_000
+
+
+def utc_day(time: str) -> Column:
+    """The UTC date of a timestamp column, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
 
 
 def price_meter_by_neighborhood(spark: SparkSession, base: str) -> DataFrame:
@@ -166,7 +169,7 @@ def sponsored_links(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_city_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC day and city: distinct links and the lower median price per m²."""
-    clean = clean_rows(spark, base).withColumn("day", F.to_date("scraped_at"))
+    clean = clean_rows(spark, base).withColumn("day", utc_day("scraped_at"))
     links = clean.select("day", "city", "link").distinct().groupBy("day", "city").agg(
         F.count(F.lit(1)).alias("n_links")
     )
@@ -178,7 +181,7 @@ def daily_city_activity(spark: SparkSession, base: str) -> DataFrame:
 
 def category_share_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Per UTC month, each price band's count and share of that month's clean rows."""
-    clean = clean_rows(spark, base).withColumn("month", F.trunc(F.to_date("scraped_at"), "month"))
+    clean = clean_rows(spark, base).withColumn("month", F.trunc(utc_day("scraped_at"), "month"))
     counts = clean.groupBy("month", "price_category").agg(F.count(F.lit(1)).alias("n_rows"))
     month_total = F.sum("n_rows").over(Window.partitionBy("month"))
     return counts.select("month", "price_category", "n_rows", (F.col("n_rows") / month_total).alias("share"))
@@ -231,7 +234,7 @@ def price_vs_neighborhood(spark: SparkSession, base: str) -> DataFrame:
 
 def monthly_price_index(spark: SparkSession, base: str) -> DataFrame:
     """Monthly lower-median price per m² per city and its change from the previous month with data."""
-    clean = clean_rows(spark, base).withColumn("month", F.trunc(F.to_date("scraped_at"), "month"))
+    clean = clean_rows(spark, base).withColumn("month", F.trunc(utc_day("scraped_at"), "month"))
     medians = value_stats(clean, ["city", "month"], "price_meter", {"median_price_meter": 50})
     prev = F.lag("median_price_meter").over(Window.partitionBy("city").orderBy("month"))
     out = medians.select("city", "month", "median_price_meter").withColumn("prev_median", prev)
@@ -264,27 +267,21 @@ def _matches() -> F.Column:
     )
 
 
+def _price_bucket(price: str) -> Column:
+    """Number of a price's bucket; eight buckets span a doubling of the price."""
+    return F.when(F.col(price) >= 1, F.floor(F.log2(price) * 8)).otherwise(-1)
+
+
 def search_matches(clean: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every (profile, clean row) pair where the row lies within the profile's bounds.
 
-    The saved-search table is small and its size is checked: up to
-    ``PROFILE_BROADCAST_ROWS`` profiles are broadcast at once, and a larger
-    table is matched slice by slice.
+    Rows and profiles meet on price buckets, then the exact bounds are tested. A
+    profile stands in every bucket between its price bounds, an open bound
+    reaching to the last one.
     """
-    bounds = _profile_bounds(profiles)
-    n = bounds.count()
-    if n <= PROFILE_BROADCAST_ROWS:
-        return clean.join(F.broadcast(bounds), _matches(), "inner")
-    ordered = bounds.withColumn("_slice", F.floor((F.row_number().over(Window.orderBy("profile_id")) - 1) / PROFILE_BROADCAST_ROWS))
-    n_slices = (n + PROFILE_BROADCAST_ROWS - 1) // PROFILE_BROADCAST_ROWS
-    parts = [
-        clean.join(F.broadcast(ordered.where(F.col("_slice") == i).drop("_slice")), _matches(), "inner")
-        for i in range(n_slices)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    first, last = F.coalesce(_price_bucket("price_min"), F.lit(-1)), F.when(F.col("price_max").isNull(), 8 * 63).otherwise(_price_bucket("price_max"))
+    bounds = _profile_bounds(profiles).where(first <= last).withColumn("_bucket", F.explode(F.sequence(first, last)))
+    return clean.withColumn("_bucket", _price_bucket("price")).join(bounds, "_bucket").where(_matches()).drop("_bucket")
 
 
 def search_filter(spark: SparkSession, base: str) -> DataFrame:

@@ -127,11 +127,3 @@ CSV_RECORD = T.StructType(
         T.StructField("fields", T.ArrayType(T.StringType())),
     ]
 )
-
-CSV_FILE_SUMMARY = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("header", T.StringType()),
-        T.StructField("truncated", T.BooleanType()),
-    ]
-)

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dwellspark.config import materialize
+
 
 def _summarize(column: str, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -56,7 +58,8 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: floa
             T.StructField("n", T.LongType()),
         ]
     )
-    summaries = df.select(column).mapInPandas(_summarize(column, k), schema)
+    # Written once, since the total and the counters both read the summaries.
+    summaries = materialize(df.select(column).mapInPandas(_summarize(column, k), schema), "summaries")
     total = summaries.select(F.sum("n")).scalar()
     merged = summaries.where(F.col("value").isNotNull()).groupBy("value").agg(F.sum("count").alias("est_rows"))
     return merged.where(F.col("est_rows") >= F.lit(support - error) * total).withColumnRenamed("value", column)

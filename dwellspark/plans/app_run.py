@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dwellspark.config import materialize, scratch_path
 from dwellspark.operators.checks import assert_keys, assert_references
-from dwellspark.operators.clean import clean_columns, clean_listings
+from dwellspark.operators.clean import CleanResult, clean_columns, clean_listings
 from dwellspark.operators.star import build_star
 from dwellspark.plans.page_jobs import extract_to_staging
 from dwellspark.sources import tables
@@ -30,10 +30,11 @@ def run_application(spark: SparkSession, pages: DataFrame, root: str) -> list[tu
     staged, errors = extract_to_staging(pages, f"{root}/raw_csv")
     steps = [("extracted", staged), ("card_errors", errors.count())]
     result = clean_listings(read_raw_csv(spark, f"{root}/raw_csv"), on_invalid="quarantine")
-    rejects = materialize(result.rejects, "quarantine")
+    result = CleanResult(materialize(result.assessed, "assessed"), result.lineage)
+    result.rejects.write.mode("overwrite").parquet(f"{root}/quarantine")
     write_clean_csv(clean_columns(result.clean), f"{root}/clean_csv")
     clean = read_clean_csv(spark, f"{root}/clean_csv")
-    steps += [("rejected", rejects.count()), ("clean", clean.count())]
+    steps += [("rejected", spark.read.parquet(f"{root}/quarantine").count()), ("clean", clean.count())]
     target = ParquetWarehouse(spark, f"{root}/warehouse")
     for name, n in refresh_star(target, build_star(clean)).items():
         steps.append((f"loaded_{name}", n))

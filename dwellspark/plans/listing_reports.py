@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dwellspark.config import checkpoint_root
+from dwellspark.config import checkpoint_root, shuffle_partitions
 from dwellspark.functions.categories import within
 from dwellspark.functions.text import base_link, collapse_space, parse_city
 from dwellspark.operators.clean import copy_flags, empty_as_null, latest_per_link
 from dwellspark.operators.components import component_sizes, connected_components
+from dwellspark.operators.keys import range_buckets
 from dwellspark.operators.ranking import top_k, value_stats
 from dwellspark.operators.sketches import heavy_hitters
 from dwellspark.plans.warehouse_jobs import clean_result, clean_rows
@@ -24,7 +25,6 @@ from dwellspark.schemas import RAW_FIELDS, REJECT_REASONS
 from dwellspark.sources import tables
 
 
-
 def utc_day(time: str) -> Column:
     """The UTC date of a timestamp column, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86_400).cast("int"))
@@ -102,15 +102,31 @@ def price_drops(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_history_by_link(spark: SparkSession, base: str) -> DataFrame:
-    """Per link, each row whose price differs from the link's previous priced row."""
+    """Per link, each row whose price differs from the link's previous priced row.
+
+    A link's rows are cut into ranges of the source order. Each range is
+    compared on its own and takes over the last price and the number of changes
+    of the ranges before it, so a link on every page is spread over many tasks.
+    """
     priced = tables.raw_listings(spark, base).where(F.col("price").isNotNull())
-    by_link = Window.partitionBy("link").orderBy("src_seq")
-    prev = F.lag("price").over(by_link)
-    changes = priced.select("link", "price", "src_seq", "scraped_at", prev.alias("_prev")).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("price"))
-    )
-    numbered = changes.withColumn("change_no", F.row_number().over(by_link).cast("int"))
-    return numbered.select("link", "change_no", "price", "src_seq", "scraped_at")
+    rows = range_buckets(priced.select("link", "price", "src_seq", "scraped_at"), "src_seq", shuffle_partitions(spark))
+    in_range = Window.partitionBy("link", "_bucket").orderBy("src_seq")
+    rows = rows.withColumn("_prev", F.lag("price").over(in_range))
+    ranges = rows.groupBy("link", "_bucket").agg(
+        F.min_by("price", "src_seq").alias("_first"),
+        F.max_by("price", "src_seq").alias("_last"),
+        F.count_if(F.col("_prev") != F.col("price")).alias("_inner"),
+    )
+    by_range = Window.partitionBy("link").orderBy("_bucket")
+    goes_on = F.coalesce(F.lag("_last").over(by_range) == F.col("_first"), F.lit(False))
+    ranges = ranges.withColumn("_goes_on", goes_on)
+    changes = F.col("_inner") + F.when(F.col("_goes_on"), 0).otherwise(1)
+    before = F.coalesce(F.sum(changes).over(by_range.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = ranges.select("link", "_bucket", "_goes_on", before.alias("_before"))
+    changed = F.when(F.col("_prev").isNull(), ~F.col("_goes_on")).otherwise(F.col("_prev") != F.col("price"))
+    kept = rows.join(ranges, ["link", "_bucket"]).where(changed)
+    change_no = (F.col("_before") + F.row_number().over(in_range)).cast("int")
+    return kept.select("link", change_no.alias("change_no"), "price", "src_seq", "scraped_at")
 
 
 def first_crawl_per_link(raw: DataFrame) -> DataFrame:
@@ -363,11 +379,19 @@ def city_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_rows_report(spark: SparkSession, base: str) -> DataFrame:
-    """Rows scraped earlier than some earlier row of their crawl, and by how many seconds."""
+    """Rows scraped earlier than some earlier row of their crawl, and by how many seconds.
+
+    A crawl's rows are cut into ranges of the source order; each range takes over
+    the latest time of the ranges before it, so a long crawl is spread over many tasks.
+    """
     raw = tables.raw_listings(spark, base).select("src_seq", "crawl_id", "scraped_at")
-    earlier = Window.partitionBy("crawl_id").orderBy("src_seq").rowsBetween(Window.unboundedPreceding, -1)
-    with_max = raw.withColumn("_prev_max", F.max("scraped_at").over(earlier))
-    late = with_max.where(F.col("scraped_at") < F.col("_prev_max"))
+    rows = range_buckets(raw, "src_seq", shuffle_partitions(spark))
+    ranges = rows.groupBy("crawl_id", "_bucket").agg(F.max("scraped_at").alias("_latest"))
+    by_range = Window.partitionBy("crawl_id").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select("crawl_id", "_bucket", F.max("_latest").over(by_range).alias("_before"))
+    in_range = Window.partitionBy("crawl_id", "_bucket").orderBy("src_seq").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_inner", F.max("scraped_at").over(in_range)).join(ranges, ["crawl_id", "_bucket"])
+    late = rows.withColumn("_prev_max", F.greatest("_inner", "_before")).where(F.col("scraped_at") < F.col("_prev_max"))
     lag_us = F.unix_micros(F.col("_prev_max")) - F.unix_micros(F.col("scraped_at"))
     return late.select(
         "src_seq", "crawl_id", "scraped_at", F.call_function("div", lag_us, F.lit(1_000_000)).alias("lag_seconds")

@@ -1,49 +1,28 @@
-"""Stateful streaming operators."""
+"""First sightings over all micro-batches of a stream, kept as a table."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-def _keep_first(order_cols: list[str]):
-    def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        best = None
-        for chunk in chunks:
-            if best is not None:
-                chunk = pd.concat([best, chunk], ignore_index=True)
-            if len(chunk) == 1:
-                best = chunk
-            elif len(order_cols) == 1:
-                best = chunk.loc[[chunk[order_cols[0]].idxmin()]]
-            else:
-                best = chunk.sort_values(order_cols, kind="stable").head(1)
-        if best is not None:
-            state.update((True,))
-            yield best
+from dwellspark.operators.clean import dedup
+from dwellspark.streaming.sinks import batch_table, read_batch_table
 
-    return run
+_DIGEST = T.StructType([T.StructField("key_digest", T.BinaryType())])
 
 
-def first_sightings(stream: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
-    """Emit, once ever, the row with the lowest ``order_cols`` of each ``keys`` group.
+def first_sightings(batch: DataFrame, batch_id: int, keys: list[str], order_col: str, path: str) -> DataFrame:
+    """The batch's rows whose ``keys`` no earlier batch held, one per key: the one with the lowest ``order_col``.
 
-    Keys compare with NULLs equal. The state per key is one flag kept in the
-    state store under the query's checkpoint, so a key seen in any earlier
-    micro-batch, however long ago and across restarts, emits nothing again.
-    Within a micro-batch a group's rows arrive in Arrow chunks and only the
-    best row is held, so a very frequent key needs no more memory than a
-    chunk.
+    Keys compare with NULLs equal. The rows are written to the table ``path``
+    and returned as read from there, so the table is the state: it survives
+    restarts, and a replayed batch compares itself with the batches before it
+    only and replaces its own earlier attempt. Copies inside the batch are
+    reduced before the shuffle, so a very frequent key burdens no single task.
     """
-    return stream.groupBy(*keys).applyInPandasWithState(
-        _keep_first(order_cols),
-        outputStructType=stream.schema,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*keys)), 256))
+    firsts = dedup(batch, order_col, keys).drop("n_copies").withColumn("key_digest", digest)
+    earlier = read_batch_table(batch.sparkSession, path, _DIGEST).where(F.col("batch_id") < batch_id)
+    batch_table(firsts.join(earlier, "key_digest", "left_anti"), path, batch_id)
+    return batch.sparkSession.read.schema(firsts.schema).parquet(f"{path}/batch_id={batch_id}").drop("key_digest")

@@ -11,6 +11,7 @@ from dwellspark.schemas import CLEAN
 from dwellspark.streaming import listings as streams
 from dwellspark.streaming.sinks import read_batch_table
 from dwellspark.streaming.sources import stream_table
+from dwellspark.streaming.state import first_sightings
 from tests.frames import assert_same_rows
 
 RAW_SCHEMA = (
@@ -81,3 +82,31 @@ def test_new_link_stream_emits_each_link_once(spark):
     for r in rows:
         first.setdefault(r[11], r[0])
     assert dict(zip(got["link"], got["src_seq"])) == first
+
+
+def test_a_replayed_batch_replaces_itself(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="stream-test-"), "firsts")
+    one = spark.createDataFrame([(3, "a"), (1, "a"), (2, None), (4, None)], "src_seq bigint, link string")
+    two = spark.createDataFrame([(5, "a"), (7, "b"), (6, "b"), (8, None)], "src_seq bigint, link string")
+    for batch_id, batch in ((0, one), (1, two), (0, one), (1, two)):
+        found = first_sightings(batch, batch_id, ["link"], "src_seq", path).collect()
+        assert {(r.src_seq, r.link) for r in found} == ({(1, "a"), (2, None)} if batch is one else {(6, "b")})
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_hourly_counts_over_several_files(spark):
+    """Rows made up for the test: the last of three files holds a row far too late and one in a new hour."""
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    table = os.path.join(root, "tables", "raw_listings.parquet")
+
+    def row(seq, hour, link):
+        return (seq, 1, 1, seq, dt.datetime(2026, 5, 1, hour, 30), "t", 1, "Appartements dans Fès, Agdal", "1 m²", "1", "1", link)
+
+    write_parts(spark, [row(1, 8, "a"), row(2, 12, "a"), row(3, 12, "b"), row(4, 12, "a"), row(5, 8, "a"), row(6, 13, "c")], table, 3)
+    counts, hours = (os.path.join(root, x) for x in ("counts", "hours"))
+    for out, start in ((counts, streams.watermarked_counts_stream), (hours, streams.hourly_sightings_stream)):
+        start(stream_table(spark, os.path.dirname(table), "raw_listings", 1), out, f"{out}-checkpoint")
+    found = {(r.window_start.hour, r.n_rows) for r in streams.watermarked_counts(spark, counts).collect()}
+    assert found == {(8, 1), (12, 3), (13, 1)}
+    found = {(r.window_start.hour, r.n_rows, r.n_links) for r in streams.hourly_sightings(spark, hours).collect()}
+    assert found == {(8, 2, 1), (12, 3, 2), (13, 1, 1)}

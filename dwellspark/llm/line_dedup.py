@@ -4,20 +4,24 @@ A line is removed when the same line, or one within ``max_edits`` character
 edits, stands earlier in the corpus. A line cut into ``max_edits + 1`` segments
 keeps one segment whole under that many edits, so near lines meet on a segment:
 each line is indexed by its own segments and its length, and looks up, for every
-length up to its own, the few substrings that could match there. Pairs that meet
+length up to its own, the few substrings that could match there. Lines that meet
 are verified with a banded bit-parallel edit distance.
 
 Lines travel as hashes. Texts are fetched only for lines that met another one,
-through a bit filter of fixed size.
+through a bit filter of fixed size. Lines that meet on one key are packed into
+blocks of bounded size, and blocks are compared inside tasks. A line needs only
+one earlier line near it to go, so a key shared by thousands of lines gives as
+many results as it has lines, not one per pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,8 @@ from dwellspark.config import materialize
 from dwellspark.llm.bitfilter import bit_filter, passes
 
 SEEN_LINES = 500_000
+BLOCK_CHARS = 100_000
+BINS = 32  # of characters, for a quick bound on the distance of two lines
 CHAR = 4  # bytes of a character in UTF-32
 
 
@@ -58,15 +64,12 @@ def segments(length: int, parts: int) -> list[tuple[int, int]]:
     return [(start, end - start) for start, end in zip(cuts, cuts[1:])]
 
 
-def _index_spans(length: int, most: int) -> list[tuple[int, int, int]]:
-    return [(part * 65_537 + length, start, size) for part, (start, size) in enumerate(segments(length, most + 1))]
-
-
-def _lookup_spans(length: int, most: int) -> list[tuple[int, int, int]]:
+def key_spans(length: int, most: int) -> list[tuple[int, int, int, bool]]:
     """Substrings that can equal a segment of a line no longer than this one within ``most`` edits.
 
     Edits left of a segment move it by so many places at most, and those right of
-    it have to make up the rest of the difference in length.
+    it have to make up the rest of the difference in length. The line's own
+    segments are among them, marked by the last value.
     """
     spans = []
     for shorter in range(max(0, length - most), length + 1):
@@ -74,7 +77,7 @@ def _lookup_spans(length: int, most: int) -> list[tuple[int, int, int]]:
         for part, (start, size) in enumerate(segments(shorter, most + 1)):
             left, right = part, most - part
             first, last = max(start - left, start + gap - right, 0), min(start + left, start + gap + right, length - size)
-            spans += [(part * 65_537 + shorter, at, size) for at in range(first, last + 1)]
+            spans += [(part * 65_537 + shorter, at, size, shorter == length and at == start) for at in range(first, last + 1)]
     return spans
 
 
@@ -100,15 +103,25 @@ def _occurrences(min_chars: int):
     return run
 
 
-def _keys(min_chars: int, spans_of: Callable[[int], list[tuple[int, int, int]]]):
-    """``(key, line)`` for every span of every line; a task passes a line it has seen lately only once."""
+def _keys(min_chars: int, most: int, wanted: Broadcast | None = None):
+    """``(key, line, own)`` for every span of every line, or those whose key passes the filter.
+
+    A task passes a line it has seen lately only once.
+    """
+
+    def pack(keys: list[int], own: list[bool], hashes: list[int], counts: list[int]) -> pa.RecordBatch:
+        found = np.array(keys, dtype=np.uint64)
+        lines = np.repeat(np.array(hashes, dtype=np.uint64), np.array(counts, dtype=np.int64))
+        kept = passes(wanted.value, found) if wanted else np.ones(len(found), dtype=bool)
+        columns = found[kept].view(np.int64), lines[kept].view(np.int64), np.array(own, dtype=bool)[kept]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "line", "own"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        known: dict[int, list[tuple[int, int, int]]] = {}
+        known: dict[int, list[tuple[int, int, int, bool]]] = {}
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
-            keys, hashes, counts = [], [], []
+            keys, own, hashes, counts = [], [], [], []
             for text in batch.column(0):
                 for line in (text.as_py() or "").split("\n"):
                     if len(line) < min_chars or (hash_ := _line_hash(line)) in seen:
@@ -119,26 +132,21 @@ def _keys(min_chars: int, spans_of: Callable[[int], list[tuple[int, int, int]]])
                     if len(line) not in known:
                         if len(known) > 10_000:
                             known.clear()
-                        known[len(line)] = spans_of(len(line))
+                        known[len(line)] = key_spans(len(line), most)
                     wide = line.encode("utf-32-le", "surrogatepass")
                     spans = known[len(line)]
-                    keys += [digest(wide[CHAR * start : CHAR * (start + size)], seed) for seed, start, size in spans]
+                    keys += [digest(wide[CHAR * start : CHAR * (start + size)], seed) for seed, start, size, _ in spans]
+                    own += [span[3] for span in spans]
                     hashes.append(hash_)
                     counts.append(len(spans))
                 if len(keys) > 500_000:
-                    yield _key_batch(keys, hashes, counts)
-                    keys, hashes, counts = [], [], []
-            yield _key_batch(keys, hashes, counts)
+                    yield pack(keys, own, hashes, counts)
+                    keys, own, hashes, counts = [], [], [], []
+            yield pack(keys, own, hashes, counts)
 
     return run
 
 
-def _key_batch(keys: list[int], hashes: list[int], counts: list[int]) -> pa.RecordBatch:
-    lines = np.repeat(np.array(hashes, dtype=np.uint64), np.array(counts, dtype=np.int64))
-    columns = [pa.array(x.view(np.int64)) for x in (np.array(keys, dtype=np.uint64), lines)]
-    return pa.RecordBatch.from_arrays(columns, ["key", "line"])
-
-
 def _texts(min_chars: int, wanted):
     """``(line, line_text)`` of the lines that pass the filter."""
 
@@ -159,26 +167,67 @@ def _texts(min_chars: int, wanted):
     return run
 
 
-def _verify(most: int):
+def _letter_counts(texts: list[str]) -> np.ndarray:
+    """How many characters of each text fall into each of ``BINS`` bins; one edit changes two counts at most."""
+    wide = (np.frombuffer(t.encode("utf-32-le", "surrogatepass"), dtype=np.uint32) % BINS for t in texts)
+    return np.array([np.bincount(x, minlength=BINS) for x in wide])
+
+
+def later_near_lines(looking: list[dict], own: list[dict], most: int) -> set[int]:
+    """Places in the corpus of the lines of two blocks that have an earlier line within ``most`` edits in the other."""
+    gone: set[int] = set()
+    places = np.array([x["place"] for x in own])
+    counts = _letter_counts([x["line_text"] for x in own])
+    open_ = np.ones(len(own), dtype=bool)
+    for line, letters in zip(looking, _letter_counts([x["line_text"] for x in looking])):
+        place, text = line["place"], line["line_text"]
+        near = np.abs(counts - letters).sum(axis=1) <= 2 * most
+        if place not in gone and any(within_edits(own[i]["line_text"], text, most) for i in np.flatnonzero(near & (places < place))):
+            gone.add(place)
+            open_[places == place] = False
+        for i in np.flatnonzero(near & open_ & (places > place)):
+            if within_edits(own[i]["line_text"], text, most):
+                gone.add(int(places[i]))
+                open_[i] = False
+    return gone
+
+
+def _compare_blocks(most: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [within_edits(a.as_py(), b.as_py(), most) for a, b in zip(batch.column(2), batch.column(3))]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+            gone: set[int] = set()
+            for looking, own in zip(batch.column(0), batch.column(1)):
+                gone |= later_near_lines(looking.as_py(), own.as_py(), most)
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(gone), pa.int64())], ["place"])
 
     return run
 
 
-def near_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """Pairs ``(a, b)`` of hashes of different lines within ``max_edits`` edits, each pair once."""
-    index = texts.mapInArrow(_keys(min_chars, lambda n: _index_spans(n, max_edits)), "key bigint, line bigint")
-    lookup = texts.mapInArrow(_keys(min_chars, lambda n: _lookup_spans(n, max_edits)), "key bigint, line bigint")
-    met = lookup.withColumnRenamed("line", "other").join(index, "key").where("line <> other")
-    met = materialize(met.select(F.least("line", "other").alias("a"), F.greatest("line", "other").alias("b")).distinct(), "met")
-    wanted = bit_filter(met.select("a").union(met.select("b")), "a")
-    found = materialize(texts.mapInArrow(_texts(min_chars, wanted), "line bigint, line_text string").dropDuplicates(["line"]), "lines")
-    left, right = (found.select(F.col("line").alias(x), F.col("line_text").alias(f"text_{x}")) for x in "ab")
-    pairs = met.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-    return pairs.mapInArrow(_verify(max_edits), "a bigint, b bigint")
+def later_lines(texts: DataFrame, firsts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """The hash, ``line``, of each line that has an earlier, different line within ``max_edits`` edits.
+
+    ``firsts`` gives for each line its ``first`` occurrence, by which lines are ordered.
+    """
+    kind = "key bigint, line bigint, own boolean"
+    per_key = texts.mapInArrow(_keys(min_chars, max_edits), kind).groupBy("key").agg(
+        F.min("line").alias("low"), F.max("line").alias("high"), F.max("own").alias("own")
+    )
+    shared = materialize(per_key.where("own AND low <> high").select("key"), "shared_keys")
+    met = texts.mapInArrow(_keys(min_chars, max_edits, bit_filter(shared, "key")), kind).groupBy("key", "line").agg(F.max("own").alias("own"))
+    met = materialize(met.join(shared, "key", "left_semi"), "met")
+    found = texts.mapInArrow(_texts(min_chars, bit_filter(met, "line")), "line bigint, line_text string").dropDuplicates(["line"])
+    found = materialize(found.join(firsts, "line"), "lines")
+    found = materialize(found.orderBy("first").select("line", "line_text", F.monotonically_increasing_id().alias("place")), "places")
+
+    members = materialize(met.join(found, "line").select("key", "own", "place", "line_text"), "members")
+    blocks = members.groupBy("key").agg(F.ceil(F.sum(F.length("line_text")) / BLOCK_CHARS).alias("blocks"))
+    members = members.join(blocks, "key").withColumn("block", F.pmod(F.xxhash64("place"), F.col("blocks")))
+    packed = F.collect_list(F.struct("place", "line_text"))
+    own = members.where("own").groupBy("key", "block").agg(packed.alias("own_lines"))
+    looking = members.groupBy("key", "blocks", "block").agg(packed.alias("lines"))
+    looking = looking.select("key", "lines", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    later = looking.join(own, ["key", "block"]).select("lines", "own_lines").mapInArrow(_compare_blocks(max_edits), "place bigint")
+    return found.join(later.distinct(), "place", "left_semi").select("line")
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -199,10 +248,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, id_col
         docs.select(doc, text_col).mapInArrow(_occurrences(min_chars), f"doc struct<id:{kind},text:bigint>, line_no int, line bigint"), "occurrences"
     )
     firsts = materialize(lines.groupBy("line").agg(F.min(F.struct("doc", "line_no")).alias("first")), "firsts")
-    near = near_lines(docs.select(text_col), max_edits, min_chars)
-    left, right = (firsts.select(F.col("line").alias(x), F.col("first").alias(f"first_{x}")) for x in "ab")
-    later = near.join(left, "a").join(right, "b").select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("line"))
-    firsts = firsts.join(later.distinct().withColumn("near", F.lit(True)), "line", "left")
+    later = later_lines(docs.select(text_col), firsts, max_edits, min_chars)
+    firsts = firsts.join(later.withColumn("near", F.lit(True)), "line", "left")
     repeated = F.col("near").isNotNull() | (F.struct("doc", "line_no") != F.col("first"))
     gone = lines.join(firsts, "line").where(repeated).groupBy("doc").agg(F.collect_set("line_no").alias("gone"))
     gone = gone.select(F.struct("doc", "gone").alias("cut"))

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from dwellspark.llm import line_dedup
 from dwellspark.llm.decontaminate import benchmark_leaks, tiled_words
 from dwellspark.llm.line_dedup import dedup_lines, within_edits
 from dwellspark.llm.mixing import mix_sources
@@ -160,6 +161,17 @@ def test_lines_near_an_earlier_one_go(spark):
     assert {r.doc_id: r.text for r in found.collect()} == dict(enumerate(kept))
 
 
+def test_a_large_group_of_near_lines_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK_CHARS", 400)
+    draw = random.Random(8)
+    base = "".join(draw.choices("abcdefgh ", k=48))
+    lines = [base[:at] + "".join(draw.choices("xyz", k=n)) + base[at + n :] for n in (1, 2, 3, 4) for at in range(0, 40, 3)]
+    draw.shuffle(lines)
+    kept = {i: line if not any(edit_distance(line, x) <= 2 for x in lines[:i]) else "" for i, line in enumerate(lines)}
+    assert 2 < sum(map(bool, kept.values())) < len(lines)
+    assert {r.doc_id: r.text for r in dedup_lines(table(spark, lines)).collect()} == kept
+
+
 def test_order_minhash_sees_edits_and_order(spark):
     words = [f"w{i}" for i in range(400)]
     halves = " ".join(words[200:] + words[:200])

@@ -19,7 +19,10 @@ from dwellspark.llm.simhash import near_duplicates
 from dwellspark.sources.tables import read_table
 
 MIN_LANGUAGE_SCORE = 0.35
-ROW_KEY = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +40,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group whose SimHash fingerprints are linked."""
-    keyed = docs.withColumn("row_key", ROW_KEY)
+    keyed = with_row_key(docs)
     groups = near_duplicates(keyed, shingle_words=3, max_bits=3, id_col="row_key")
     firsts = groups.select(F.col("component_id").alias("row_key")).distinct()
     return keyed.join(firsts, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
@@ -45,7 +48,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    keyed = docs.withColumn("row_key", ROW_KEY)
+    keyed = with_row_key(docs)
     leaks = benchmark_leaks(keyed, read_table(spark, folder, "benchmark"), id_col="row_key")
     return keyed.join(leaks.select(F.col("doc_id").alias("row_key")), "row_key", "left_anti").select(docs.columns)
 

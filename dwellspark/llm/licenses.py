@@ -15,6 +15,8 @@ from collections import Counter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwellspark.config import materialize
+
 # Notices by which works commonly declare their licence, by SPDX identifier.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0",
@@ -79,10 +81,10 @@ def scan_licenses(
     files = files.select(F.col(path_col).alias("path"), F.coalesce(text_col, F.lit("")).alias("text"))
     counted = {name: Counter(_terms(text)) for name, text in templates.items()}
     vocabulary = sorted({term for terms in counted.values() for term in terms})
-    listed = F.array(*map(F.lit, vocabulary))
+    held = files.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+    holding = materialize(held.groupBy("term").agg(F.count(F.lit(1)).alias("n_holding")), "term_files")
     # At most one row per template term reaches the driver.
-    held = files.select(F.explode(F.array_intersect(_words(F.col("text")), listed)).alias("term"))
-    found = {row["term"]: row["n"] for row in held.groupBy("term").agg(F.count(F.lit(1)).alias("n")).collect()}
+    found = {row["term"]: row["n_holding"] for row in holding.where(F.col("term").isin(vocabulary)).collect()}
     n_files = files.count()
     rarity = {term: math.log((1 + n_files) / (1 + found.get(term, 0))) + 1 for term in vocabulary}
     vectors = {name: {term: n * rarity[term] for term, n in terms.items()} for name, terms in counted.items()}
@@ -91,17 +93,14 @@ def scan_licenses(
         [(name, term, weight / sizes[name]) for name, vector in vectors.items() for term, weight in vector.items()],
         "license string, term string, weight double",
     )
-    rarities = F.create_map(*(F.lit(x) for pair in rarity.items() for x in pair))
-    unseen = math.log(1 + n_files) + 1
 
     telling = "(?i)" + "|".join(map(re.escape, rare_terms(vectors, min_cosine)))
     sentences = files.where(F.col("text").rlike(telling)).select("path", F.explode(F.split("text", SENTENCE_END)).alias("sentence"))
     sentences = sentences.where(F.col("sentence").rlike(telling)).select("sentence", "path")
     # Equal notices are compared once, however many files carry them.
     terms = sentences.select("sentence").distinct().select("sentence", F.explode(_words(F.col("sentence"))).alias("term"))
-    weighed = terms.groupBy("sentence", "term").agg(F.count(F.lit(1)).alias("n")).withColumn(
-        "w", F.col("n") * F.coalesce(F.element_at(rarities, F.col("term")), F.lit(unseen))
-    )
+    weighed = terms.groupBy("sentence", "term").agg(F.count(F.lit(1)).alias("n")).join(holding, "term")
+    weighed = weighed.withColumn("w", F.col("n") * (F.log((1 + n_files) / (1 + F.col("n_holding"))) + 1))
     lengths = weighed.groupBy("sentence").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("size"))
     dots = weighed.join(F.broadcast(unit), "term").groupBy("sentence", "license").agg(F.sum(F.col("w") * F.col("weight")).alias("dot"))
     cosines = dots.join(lengths, "sentence").withColumn("cosine", F.round(F.col("dot") / F.col("size"), 9)).where(F.col("cosine") >= min_cosine)

@@ -107,3 +107,11 @@ def test_files_inherit_from_the_nearest_licence_file(spark):
         "top.c": (None, None),
     }
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_a_notice_with_ordinary_words_is_found_in_tables_of_any_size(spark):
+    notice = "This project is released under the MIT License."
+    for n in (100, 20_000):
+        texts = spark.range(n).selectExpr("concat('src/', id) AS path", f"if(id % 10 = 0, '{notice}', 'this project is a text of ordinary words') AS text")
+        found = scan_licenses(texts).groupBy("license").count().collect()
+        assert {r.license: r["count"] for r in found} == {"MIT": n // 10, None: n - n // 10}

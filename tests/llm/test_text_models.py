@@ -8,6 +8,7 @@ from datetime import datetime
 import numpy as np
 import pandas as pd
 from dwellspark.llm.language_id import ByteTagger, identify_language, train_tagger
+from dwellspark.llm.license_templates import NOTICES, license_texts
 from dwellspark.llm.licenses import scan_licenses
 from dwellspark.llm.toxicity import score_toxicity, train_scorer
 from dwellspark.llm.url_filter import filter_captures
@@ -115,3 +116,39 @@ def test_a_notice_with_ordinary_words_is_found_in_tables_of_any_size(spark):
         texts = spark.range(n).selectExpr("concat('src/', id) AS path", f"if(id % 10 = 0, '{notice}', 'this project is a text of ordinary words') AS text")
         found = scan_licenses(texts).groupBy("license").count().collect()
         assert {r.license: r["count"] for r in found} == {"MIT": n // 10, None: n - n // 10}
+
+
+def test_usual_headers_and_whole_licence_texts_are_found(spark):
+    texts = dict(license_texts())
+    mit, bsd_2, bsd_3 = (max((text for name, text in NOTICES if name == x), key=len).replace("*", "") for x in ("MIT", "BSD-2-Clause", "BSD-3-Clause"))
+    gpl = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU {} Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY.
+ */
+int main() {{ return 0; }}"""
+    expected = {
+        "a/LICENSE": ("MIT", "MIT License\n\nCopyright (c) 2020 Some One\n\n" + mit),
+        "b/LICENSE": ("BSD-3-Clause", "Copyright 2011 Some One\n\n" + bsd_3.replace("1. ", "\n\n1. ").replace("2. ", "\n\n2. ").replace("3. ", "\n\n3. ")),
+        "c/LICENSE.txt": ("BSD-2-Clause", "Copyright 2011 Some One\n\n" + bsd_2),
+        **{f"{name}/COPYING": (name, text) for name, text in texts.items()},
+        "s/1.c": ("GPL-2.0-or-later", "/* a tool\n *\n" + gpl.format("General", "2")),
+        "s/2.c": ("GPL-3.0-or-later", "/*\n" + gpl.format("General", "3")),
+        "s/3.c": ("LGPL-2.1-or-later", "/*\n" + gpl.format("Lesser General", "2.1")),
+        "s/4.py": ("MIT", "# MIT License\nimport os"),
+        "s/5.py": ("Apache-2.0 OR MIT", "# SPDX-License-Identifier: Apache-2.0 OR MIT\nimport os"),
+        "s/6.c": ("Zlib", "/* SPDX-License-Identifier: Zlib */"),
+        "s/7.txt": ("GPL-2.0-only", "GNU General Public License, version 2"),
+        "s/8.md": ("GPL-3.0-only", "A tool.\n\nThis tool is licensed under the\nGPLv3."),
+        "s/9.md": ("MIT", "Released under the\nMIT licence."),
+        "s/10.js": ("Apache-2.0", '// Licensed under the Apache License, Version 2.0 (the "License");\n// you may not use this file except in compliance with the License.'),
+        "s/11.md": ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+        "s/12.md": (None, "We sold a license to the city for the software, and the public was general in its praise."),
+        "s/13.js": ("MIT", "x = 1\n\n/*\n" + mit.replace(". ", ".\n\n") + "*/\n\ny = 2"),
+    }
+    docs = spark.createDataFrame([(path, text) for path, (_, text) in expected.items()], "path string, text string")
+    found = {r.path: r.license for r in scan_licenses(docs).collect()}
+    assert found == {path: name for path, (name, _) in expected.items()}

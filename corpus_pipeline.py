@@ -26,8 +26,14 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter and those that no language fits better than chance."""
-    found = identify_language(docs, train_tagger(docs))
+    """Drop documents without a letter and those that no language fits better than chance.
+
+    Where no document has a ``lang`` to learn from, only those without a letter are dropped.
+    """
+    tagger = train_tagger(docs)
+    if tagger is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, tagger)
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE)
     return found.where(known).select(docs.columns)
 

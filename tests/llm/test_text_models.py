@@ -7,6 +7,7 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+from corpus_pipeline import keep_known_languages
 from dwellspark.llm.language_id import ByteTagger, identify_language, train_tagger
 from dwellspark.llm.license_templates import NOTICES, license_texts
 from dwellspark.llm.licenses import scan_licenses
@@ -152,3 +153,10 @@ int main() {{ return 0; }}"""
     docs = spark.createDataFrame([(path, text) for path, (_, text) in expected.items()], "path string, text string")
     found = {r.path: r.license for r in scan_licenses(docs).collect()}
     assert found == {path: name for path, (name, _) in expected.items()}
+
+
+def test_documents_without_any_known_language_stay_in_the_corpus(spark):
+    rows = [(1, "some words", None), (2, "12 %&! 7", None), (3, "ß", None), (4, None, None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 3}

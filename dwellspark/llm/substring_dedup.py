@@ -9,6 +9,9 @@ smallest document among all places where backward search finds it.
 
 Anchors that stand in one document only can't lead to a repeat. They are left out
 through a bit filter of fixed size, which spares most of the text the shuffle.
+
+A shard has to fit in memory, so an anchor with more than ``SHARD_STRETCHES``
+stretches goes to no shard. Its windows are compared by hash in Spark aggregates.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from dwellspark.llm.words import MIX, text_bytes, word_hashes
 ANCHOR_WORDS = 5
 FILTER_BITS = 27
 SHARD_WORDS = 1_000_000
+SHARD_STRETCHES = 50_000
 
 
 def _anchors(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,16 +55,42 @@ def _anchors(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def _document_anchors(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(_anchors(text, window)[0]) for text in text_bytes(batch.column(1))]
-            rows = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]))
-            anchors = np.concatenate(found) if found else np.zeros(0, np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(anchors.view(np.int64))], ["doc_id", "anchor"])
+            found = [np.unique(_anchors(text, window)[0], return_counts=True) for text in text_bytes(batch.column(1))]
+            rows = pa.array(np.repeat(np.arange(len(found)), [len(x) for x, _ in found]))
+            anchors = np.concatenate([np.zeros(0, np.uint64), *(x for x, _ in found)])
+            counts = np.concatenate([np.zeros(0, np.int64), *(n for _, n in found)])
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(rows), pa.array(anchors.view(np.int64)), pa.array(counts)], ["doc_id", "anchor", "n"])
+
+    return run
+
+
+def _windows(window: int, frequent):
+    """The hash of every window whose anchor has too many stretches for a shard."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 1000):
+                batch = whole.slice(at, 1000)
+                rows, anchors, hashes, starts = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+                for text in text_bytes(batch.column(2)):
+                    anchor, first, end = _anchors(text, window)
+                    counts = (end - first - window + 1) * passes(frequent.value, anchor)
+                    start = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+                    rows.append(len(start))
+                    if len(start):
+                        anchors.append(np.repeat(anchor, counts))
+                        hashes.append(run_hashes(word_hashes(text), window)[start])
+                        starts.append(start)
+                rows = pa.array(np.repeat(np.arange(len(rows)), rows))
+                columns = [pa.array(np.concatenate(x).view(np.int64)) for x in (anchors, hashes)]
+                columns = [batch.column(0).take(rows), batch.column(1).take(rows), *columns, pa.array(np.concatenate(starts).astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "anchor", "words_hash", "start"])
 
     return run
 
 
-def _stretches(window: int, repeated):
-    """The words around every anchor that may stand in several documents."""
+def _stretches(window: int, repeated, frequent=None):
+    """The words around every anchor that may stand in several documents, but not in too many for a shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -70,6 +100,8 @@ def _stretches(window: int, repeated):
                 for row, text in enumerate(text_bytes(batch.column(2))):
                     anchor, first, end = _anchors(text, window)
                     kept = passes(repeated.value, anchor)
+                    if frequent:
+                        kept &= ~passes(frequent.value, anchor)
                     words = text.split() if kept.any() else []
                     anchors.append(anchor[kept])
                     starts.append(first[kept])
@@ -190,16 +222,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     numbered = texts.where("doc_id IS NOT NULL")
-    anchors = numbered.select("doc_id", "text").mapInArrow(_document_anchors(window), "doc_id bigint, anchor bigint")
-    repeated = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    anchors = numbered.select("doc_id", "text").mapInArrow(_document_anchors(window), "doc_id bigint, anchor bigint, n bigint")
+    repeated = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.sum("n").alias("n")).where("a < b")
+    repeated = materialize(repeated.select("anchor", "n"), "anchors")
+    frequent = repeated.where(F.col("n") > SHARD_STRETCHES)
+    frequent = None if frequent.isEmpty() else bit_filter(frequent, "anchor", FILTER_BITS)
     repeated = bit_filter(repeated, "anchor", FILTER_BITS)
-    stretches = numbered.mapInArrow(_stretches(window, repeated), "doc_id bigint, text_hash bigint, anchor bigint, start int, words binary")
+    stretches = numbered.mapInArrow(_stretches(window, repeated, frequent), "doc_id bigint, text_hash bigint, anchor bigint, start int, words binary")
     spans = (
         stretches.repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(_repeats(window), "doc_id bigint, text_hash bigint, start int, end int")
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     )
+    if frequent:
+        windows = numbered.mapInArrow(_windows(window, frequent), "doc_id bigint, text_hash bigint, anchor bigint, words_hash bigint, start int")
+        firsts = windows.groupBy("anchor", "words_hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+        later = windows.join(firsts, ["anchor", "words_hash"]).where("doc_id > first")
+        spans = spans.unionByName(later.select("doc_id", "text_hash", "start", (F.col("start") + window).alias("end")))
+    spans = spans.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     found = texts.join(materialize(spans, "spans"), ["doc_id", "text_hash"], "left").select("doc_id", "text", "spans")
     return found.mapInArrow(_cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 import xxhash
-from dwellspark.llm import line_dedup
+from dwellspark.llm import line_dedup, substring_dedup
 from dwellspark.llm.decontaminate import benchmark_leaks, tiled_words
 from dwellspark.llm.line_dedup import dedup_lines, within_edits
 from dwellspark.llm.mixing import mix_sources
@@ -130,6 +131,34 @@ def test_repeated_passages_match_a_search_of_all_windows(spark):
     assert sum(r.n_removed for r in found) > 100
 
 
+def test_a_passage_in_very_many_documents_fills_no_shard(spark, monkeypatch):
+    draw = random.Random(9)
+    words = lambda n: " ".join(f"w{draw.randrange(5000)}" for _ in range(n))
+    passage, pair = words(40), words(30)
+    texts = [f"{words(20)} {passage} {words(20)}" for _ in range(60)] + [passage] * 60 + [f"{words(9)} {pair}", pair]
+    expected = {r.doc_id: (r.n_removed, r.kept) for r in remove_repeated_passages(table(spark, texts)).collect()}
+    assert [expected[i][0] for i in (0, 1, 59, 60, 119, 120, 121)] == [0, 40, 40, 40, 40, 0, 30]
+    repeats = substring_dedup._repeats
+
+    def checked(window):
+        def run(batches):
+            held = Counter()
+
+            def counted():
+                for batch in batches:
+                    held.update(batch.column(2).to_pylist())
+                    assert max(held.values(), default=0) <= 10
+                    yield batch
+
+            return repeats(window)(counted())
+
+        return run
+
+    monkeypatch.setattr(substring_dedup, "SHARD_STRETCHES", 10, raising=False)
+    monkeypatch.setattr(substring_dedup, "_repeats", checked)
+    assert {r.doc_id: (r.n_removed, r.kept) for r in remove_repeated_passages(table(spark, texts)).collect()} == expected
+
+
 def test_edit_band_agrees_with_the_full_table():
     draw = random.Random(4)
     for _ in range(3000):

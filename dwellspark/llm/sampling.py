@@ -7,16 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def draw_labelled(rows: DataFrame, text_col: str, label_col: str, n_rows: int) -> DataFrame:
+    """About ``n_rows`` different rows ``(text, label)`` with a text and a label, drawn by hash.
+
+    Copies count once, so a text with very many of them does not swell the sample.
+    """
+    labelled = rows.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull()).select(F.col(text_col).alias("text"), F.col(label_col).alias("label"))
+    fraction = min(1.0, n_rows / max(1, labelled.select(F.xxhash64("text"), "label").distinct().count()))
+    return labelled.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1_000_000)) < fraction * 1_000_000).distinct()
+
+
 def labelled_sample(rows: DataFrame, text_col: str, label_col: str, n_rows: int, n_chars: int) -> pd.DataFrame:
-    """About ``n_rows`` rows ``(text, label)`` with a text and a label, drawn by hash, in a fixed order.
+    """About ``n_rows`` different rows ``(text, label)`` with a text and a label, drawn by hash, in a fixed order.
 
     Of a text longer than ``n_chars`` a piece of that length from a place drawn
     by hash is taken, so what reaches the driver is bounded.
     """
-    labelled = rows.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-    fraction = min(1.0, n_rows / max(1, labelled.count()))
-    place = F.pmod(F.xxhash64(F.col(text_col), F.lit(2)), F.greatest(F.length(text_col) - n_chars, F.lit(0)) + 1) + 1
-    sample = labelled.where(F.pmod(F.xxhash64(F.col(text_col), F.lit(1)), F.lit(1_000_000)) < fraction * 1_000_000).select(
-        F.substr(F.col(text_col), place.cast("int"), F.lit(n_chars)).alias("text"), F.col(label_col).alias("label")
-    )
+    place = F.pmod(F.xxhash64("text", F.lit(2)), F.greatest(F.length("text") - n_chars, F.lit(0)) + 1) + 1
+    sample = draw_labelled(rows, text_col, label_col, n_rows).select(F.substr("text", place.cast("int"), F.lit(n_chars)).alias("text"), "label")
     return sample.toPandas().sort_values(["text", "label"], ignore_index=True)

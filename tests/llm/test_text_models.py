@@ -11,6 +11,7 @@ from corpus_pipeline import keep_known_languages
 from dwellspark.llm.language_id import ByteTagger, identify_language, train_tagger
 from dwellspark.llm.license_templates import NOTICES, license_texts
 from dwellspark.llm.licenses import scan_licenses
+from dwellspark.llm.sampling import labelled_sample
 from dwellspark.llm.toxicity import score_toxicity, train_scorer
 from dwellspark.llm.url_filter import filter_captures
 
@@ -49,6 +50,13 @@ def test_language_of_held_out_texts(spark):
     assert identify_language(spark.createDataFrame([("a",)], "text string"), None).first().lang_pred == "und"
 
 
+def test_copies_do_not_swell_a_training_sample(spark):
+    copied = spark.range(40_000).selectExpr("concat('text ', id % 4) AS text", "'xx' AS lang")
+    others = spark.range(2000).selectExpr("concat('other ', id) AS text", "'yy' AS lang")
+    found = labelled_sample(copied.union(others), "text", "lang", n_rows=2004, n_chars=100)
+    assert len(found) == 2004 and found["text"].is_unique
+
+
 def test_toxic_sentences_are_found_from_document_labels(spark):
     draw = random.Random(2)
     words = [f"w{i}" for i in range(60)]

@@ -4,27 +4,30 @@ Only whole documents carry labels, but it is single sentences that make them
 toxic. Every sentence gets a probability from the words in it, and a document is
 toxic unless all of its sentences are clean (noisy-or). Fitting that product to
 the document labels teaches the sentence scores, which then point out the
-sentences to blame.
+sentences to blame. A sentence without any telling word is clean, so length alone
+makes no document toxic.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellspark.llm.sampling import labelled_sample
+from dwellspark.config import materialize
+from dwellspark.llm.sampling import draw_labelled
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 NOT_WORD = re.compile(r"\W+")
 WEIGHT_BITS = 18
 PREFIXES = (3, 4, 5)
+LEAST_WEIGHT = 1e-9  # tells a telling word from all others
 
 
 def word_features(word: str) -> list[int]:
@@ -54,44 +57,32 @@ class SentenceScorer:
         self.weights = np.zeros(1 << WEIGHT_BITS, dtype=np.float64)
         self.bias = -6.0
 
-    def fit(self, sample: pd.DataFrame, steps: int, min_excess: float = 8.0, decay: float = 1e-5, rate: float = 0.2) -> SentenceScorer:
-        """Fit sentence weights to document labels by Adam on the noisy-or log loss of the whole sample."""
-        slots, sentences, owners, memo = [], [], [], {}
-        for doc, text in enumerate(sample["text"]):
-            for sentence in SENTENCE.findall(text):
-                found = set()
-                for word in sentence.split():
-                    if word not in memo:
-                        memo[word] = word_features(word)
-                    found.update(memo[word])
-                slots.extend(found)
-                sentences.extend([len(owners)] * len(found))
-                owners.append(doc)
-        if not owners:
+    def fit(self, documents: list[tuple[float, list[tuple[list[int], int]]]], steps: int, decay: float = 1e-5, rate: float = 0.2) -> SentenceScorer:
+        """Fit sentence weights to document labels by Adam on the noisy-or log loss of the whole sample.
+
+        Each document is its label and its sentences with telling words, as their slots and how often they occur.
+        """
+        parts = [(doc, slots, n) for doc, (_, sentences) in enumerate(documents) for slots, n in sentences]
+        if not parts:
             return self
-        slots, sentences, owners = (np.array(x, dtype=np.int64) for x in (slots, sentences, owners))
-        labels = sample["label"].to_numpy(dtype=float)
-        # Only features that stand in toxic documents far more often than chance has it can mark a sentence.
-        pairs = np.unique(slots * len(sample) + owners[sentences])
-        in_docs = np.bincount(pairs // len(sample), minlength=len(self.weights))
-        in_toxic = np.bincount(pairs // len(sample), labels[pairs % len(sample)], minlength=len(self.weights))
-        usual = labels.mean()
-        telling = in_toxic - usual * in_docs > min_excess * np.sqrt(usual * (1 - usual) * in_docs + 1e-9)
-        slots, sentences = slots[telling[slots]], sentences[telling[slots]]
+        labels = np.array([label for label, _ in documents], dtype=float)
+        owners, times = (np.array([part[i] for part in parts], dtype=np.int64) for i in (0, 2))
+        sentences = np.repeat(np.arange(len(parts)), [len(part[1]) for part in parts])
+        slots = np.concatenate([part[1] for part in parts]).astype(np.int64)
         used, slots = np.unique(slots, return_inverse=True)
         values = np.append(np.zeros(len(used)), self.bias)
         mean, square = np.zeros_like(values), np.zeros_like(values)
         for step in range(1, steps + 1):
             scores = values[-1] + np.bincount(sentences, values[slots], minlength=len(owners))
             toxic = 1 / (1 + np.exp(-scores.clip(-30, 30)))
-            clean = np.exp(np.bincount(owners, np.log1p(-toxic.clip(0, 1 - 1e-12)), minlength=len(labels)))
-            blame = np.where(labels == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0)[owners] * toxic
+            clean = np.exp(np.bincount(owners, times * np.log1p(-toxic.clip(0, 1 - 1e-12)), minlength=len(labels)))
+            blame = np.where(labels == 1, -clean / np.maximum(1 - clean, 1e-9), 1.0)[owners] * toxic * times
             slope = np.append(np.bincount(slots, blame[sentences], minlength=len(used)), blame.sum()) / len(labels)
             slope[:-1] += decay * values[:-1]
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
             values -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
-            values[:-1] = values[:-1].clip(0)
+            values[:-1] = values[:-1].clip(LEAST_WEIGHT)
         self.weights[used], self.bias = values[:-1], float(values[-1])
         return self
 
@@ -99,18 +90,73 @@ class SentenceScorer:
         """The document's probability and the sentences that are more likely toxic than not."""
         clean, offending = 0.0, []
         for match in SENTENCE.finditer(text):
-            score = self.bias + sum(map(words.__getitem__, set(match[0].split())))
+            told = sum(map(words.__getitem__, set(match[0].split())))
+            if not told:
+                continue
+            score = self.bias + told
             clean -= np.log1p(np.exp(score)) if score < 30 else score
             if score >= 0:
                 offending.append({"start": match.start(), "end": match.end(), "score": 1 / (1 + np.exp(-min(score, 500.0)))})
         return float(-np.expm1(clean)), offending
 
 
+def _sentence_slots(text: str, memo: dict[str, list[int]]) -> Iterator[set[int]]:
+    """The slots of each sentence's words."""
+    for sentence in SENTENCE.findall(text):
+        found = set()
+        for word in sentence.split():
+            if word not in memo:
+                if len(memo) > 1_000_000:
+                    memo.clear()
+                memo[word] = word_features(word)
+            found.update(memo[word])
+        yield found
+
+
+def _document_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(slot, label)`` for every slot of every document, once each."""
+    memo: dict[str, list[int]] = {}
+    for batch in batches:
+        for text, label in zip(batch.column(0), batch.column(1)):
+            slots = pa.array(sorted(set().union(*_sentence_slots(text.as_py(), memo))), pa.int32())
+            yield pa.RecordBatch.from_arrays([slots, pa.array([label.as_py()] * len(slots), pa.float64())], ["slot", "label"])
+
+
+def _telling_sentences(telling: np.ndarray):
+    """Per document, its label and its sentences with telling words; equal ones are counted."""
+    wanted = set(telling.tolist())
+    kind = pa.list_(pa.struct([("slots", pa.list_(pa.int32())), ("n", pa.int64())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        memo: dict[str, list[int]] = {}
+        for batch in batches:
+            found = []
+            for text in batch.column(0):
+                counts = Counter(tuple(sorted(slots & wanted)) for slots in _sentence_slots(text.as_py(), memo))
+                found.append([{"slots": slots, "n": n} for slots, n in sorted(counts.items()) if slots])
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, kind)], ["label", "sentences"])
+
+    return run
+
+
 def train_scorer(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", n_rows: int = 6000, n_chars: int = 20_000, steps: int = 200
+    labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", n_rows: int = 6000, steps: int = 200, min_excess: float = 8.0
 ) -> SentenceScorer:
-    """Fit on about ``n_rows`` labelled documents (1 toxic, 0 clean), at most ``n_chars`` characters of each."""
-    return SentenceScorer().fit(labelled_sample(labelled, text_col, label_col, n_rows, n_chars), steps)
+    """Fit on all sentences of about ``n_rows`` labelled documents (1 toxic, 0 clean).
+
+    Texts stay in Spark; the driver gets the sentences that hold a telling word.
+    """
+    sample = draw_labelled(labelled, text_col, label_col, n_rows).select("text", F.col("label").cast("double").alias("label"))
+    sample = materialize(sample, "toxicity_sample")
+    usual = sample.agg(F.avg("label")).first()[0]
+    if usual is None:
+        return SentenceScorer()
+    # Only features that stand in toxic documents far more often than chance has it can mark a sentence.
+    slots = sample.mapInArrow(_document_slots, "slot int, label double").groupBy("slot").agg(F.count(F.lit(1)).alias("in_docs"), F.sum("label").alias("in_toxic")).toPandas()
+    excess = slots["in_toxic"] - usual * slots["in_docs"]
+    telling = slots["slot"][excess > min_excess * np.sqrt(usual * (1 - usual) * slots["in_docs"] + 1e-9)].to_numpy()
+    rows = sample.mapInArrow(_telling_sentences(telling), "label double, sentences array<struct<slots:array<int>,n:bigint>>").collect()
+    return SentenceScorer().fit(sorted((row.label, [(part.slots, part.n) for part in row.sentences]) for row in rows), steps)
 
 
 def score_toxicity(docs: DataFrame, scorer: SentenceScorer, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -76,6 +76,9 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert all((found[i].score >= 0.5) == toxic for i, (_, toxic, _) in enumerate(held))
     assert all(len(found[i].offending) == 1 and found[i].offending[0].start >= start for i, (_, toxic, start) in enumerate(held) if toxic)
     assert found[98].score == found[99].score == 0
+    clean = ". ".join(" ".join(draw.choices(words, k=8)) for _ in range(100_000))
+    long = spark.createDataFrame([(1, clean), (2, f"{clean}. w1 vilething w2")], "doc_id int, text string")
+    assert {r.doc_id: r.score >= 0.5 for r in score_toxicity(long, scorer).collect()} == {1: False, 2: True}
 
 
 def test_captures_are_judged_by_the_lists_of_their_day(spark):

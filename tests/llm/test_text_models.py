@@ -142,6 +142,7 @@ def test_usual_headers_and_whole_licence_texts_are_found(spark):
  * but WITHOUT ANY WARRANTY.
  */
 int main() {{ return 0; }}"""
+    # Files and copyright holders are made up for the test.
     expected = {
         "a/LICENSE": ("MIT", "MIT License\n\nCopyright (c) 2020 Some One\n\n" + mit),
         "b/LICENSE": ("BSD-3-Clause", "Copyright 2011 Some One\n\n" + bsd_3.replace("1. ", "\n\n1. ").replace("2. ", "\n\n2. ").replace("3. ", "\n\n3. ")),

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellspark.config import materialize
 from dwellspark.llm.decontaminate import benchmark_leaks
 from dwellspark.llm.language_id import identify_language, train_tagger
 from dwellspark.llm.line_dedup import dedup_lines
 from dwellspark.llm.mixing import mix_sources
+from dwellspark.llm.packing import pack_pieces, token_pieces
 from dwellspark.llm.simhash import near_duplicates
 from dwellspark.llm.substring_dedup import remove_repeated_passages
 from dwellspark.llm.toxicity import score_toxicity, train_scorer
+from dwellspark.llm.whitening import whitened_embeddings
 from dwellspark.sources.tables import read_table
 
 
@@ -60,3 +65,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words each document keeps once passages of 13 words held by an earlier document are removed."""
     found = remove_repeated_passages(read_table(spark, folder, "documents"), window=13)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the four components of most variance, each scaled to variance 1."""
+    found = whitened_embeddings(read_table(spark, folder, "embeddings"))
+    # A deviation beyond 64 bits, which takes tens of millions of vectors, is NULL here and exact in the operator's result.
+    return found.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 4,096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer, capacity=4096)
+    return pack_pieces(materialize(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces"), capacity=4096)

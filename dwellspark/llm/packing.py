@@ -41,8 +41,9 @@ Filling = tuple[int, list[tuple[int, int]]]
 class WordIds(dict):
     """Token ids of words, as little-endian 32-bit numbers, remembered up to a bounded size.
 
-    This suits tokenizers that lower-case, drop white space and never join
-    tokens across it: the ids of a text are then those of its words.
+    This suits tokenizers that lower-case, drop white space, never join tokens
+    across it and keep a run of letters whole until its pairs are merged: the ids of
+    a text are then those of its words, and plain words go to the model directly.
     """
 
     def __init__(self, path: str):
@@ -50,6 +51,7 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
@@ -60,6 +62,8 @@ class WordIds(dict):
             ids = self[low]
         elif parts:
             ids = self[parts[1]] + self[parts[2]]
+        elif word.isalpha():  # ASCII letters only
+            ids = np.array([token.id for token in self.model.tokenize(word.decode())], "<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids, "<u4").tobytes()
         if len(word) <= LONGEST_REMEMBERED:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellspark.config import materialize
-from dwellspark.llm.sampling import draw_labelled
+from dwellspark.llm.sampling import draw_documents
 
 SENTENCE = re.compile(r"[^.!?\n]+")
 NOT_WORD = re.compile(r"\W+")
@@ -140,20 +140,23 @@ def _telling_sentences(telling: np.ndarray):
 
 
 def train_scorer(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", n_rows: int = 6000, steps: int = 200, min_excess: float = 8.0
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", n_rows: int = 6000, steps: int = 200, min_excess: float = 8.0
 ) -> SentenceScorer:
-    """Fit on all sentences of about ``n_rows`` labelled documents (1 toxic, 0 clean).
+    """Fit on all sentences of about ``n_rows`` documents that ``labels`` marks as toxic (1) or clean (0).
 
-    Texts stay in Spark; the driver gets the sentences that hold a telling word.
+    Texts stay in Spark; the driver gets the sentences that hold a telling word. A
+    word tells if it stands in toxic documents more often than chance has it, by
+    ``min_excess`` standard deviations or, with few toxic documents, by half of what
+    a word in all of them and no other would reach.
     """
-    sample = draw_labelled(labelled, text_col, label_col, n_rows).select("text", F.col("label").cast("double").alias("label"))
+    sample = draw_documents(docs, labels, id_col, text_col, label_col, n_rows).select("text", F.col("label").cast("double").alias("label"))
     sample = materialize(sample, "toxicity_sample")
-    usual = sample.agg(F.avg("label")).first()[0]
-    if usual is None:
+    usual, n_toxic = sample.agg(F.avg("label"), F.sum("label")).first()
+    if not usual:
         return SentenceScorer()
-    # Only features that stand in toxic documents far more often than chance has it can mark a sentence.
     slots = sample.mapInArrow(_document_slots, "slot int, label double").groupBy("slot").agg(F.count(F.lit(1)).alias("in_docs"), F.sum("label").alias("in_toxic")).toPandas()
     excess = slots["in_toxic"] - usual * slots["in_docs"]
+    min_excess = min(min_excess, np.sqrt(n_toxic * (1 - usual) / usual) / 2)
     telling = slots["slot"][excess > min_excess * np.sqrt(usual * (1 - usual) * slots["in_docs"] + 1e-9)].to_numpy()
     rows = sample.mapInArrow(_telling_sentences(telling), "label double, sentences array<struct<slots:array<int>,n:bigint>>").collect()
     return SentenceScorer().fit(sorted((row.label, [(part.slots, part.n) for part in row.sentences]) for row in rows), steps)

@@ -12,6 +12,7 @@ from dwellspark.llm.language_id import ByteTagger, identify_language, train_tagg
 from dwellspark.llm.license_templates import NOTICES, license_texts
 from dwellspark.llm.licenses import scan_licenses
 from dwellspark.llm.sampling import labelled_sample
+from dwellspark.llm.sampling import draw_documents
 from dwellspark.llm.toxicity import score_toxicity, train_scorer
 from dwellspark.llm.url_filter import filter_captures
 
@@ -69,7 +70,8 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
         return ". ".join(sentences), toxic, len(". ".join(sentences[:at]))
 
     rows = [text(i % 5 == 0) for i in range(600)]
-    scorer = train_scorer(spark.createDataFrame([(t, int(x)) for t, x, _ in rows], "text string, toxic int"))
+    table = spark.createDataFrame([(i, t, int(x)) for i, (t, x, _) in enumerate(rows)], "doc_id int, text string, toxic int")
+    scorer = train_scorer(table.drop("toxic"), table.drop("text"))
     held = [text(i % 2 == 0) for i in range(60)]
     docs = spark.createDataFrame([(i, t) for i, (t, *_) in enumerate(held)] + [(98, None), (99, "")], "doc_id int, text string")
     found = {r.doc_id: r for r in score_toxicity(docs, scorer).collect()}
@@ -81,6 +83,14 @@ def test_toxic_sentences_are_found_from_document_labels(spark):
     assert {r.doc_id: r.score >= 0.5 for r in score_toxicity(long, scorer).collect()} == {1: False, 2: True}
 
 
+def test_rare_labels_are_drawn_up_to_their_least_share(spark):
+    rows = [(i, f"text {i % 9000}" if i % 997 else None, int(i % 100 == 0)) for i in range(10_000)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, toxic int").repartition(4)
+    drawn = draw_documents(table, table.select("doc_id", "toxic"), "doc_id", "text", "toxic", n_rows=1000)
+    counts = {r.toxic: r["count"] for r in drawn.withColumnRenamed("label", "toxic").groupBy("toxic").count().collect()}
+    assert 60 < counts[1] <= 100 and 850 < counts[0] < 1150 and drawn.distinct().count() == drawn.count()
+
+
 def test_captures_are_judged_by_the_lists_of_their_day(spark):
     day = lambda month, day: datetime(2026, month, day)
     changes = [("Bad.org", "spam", day(2, 1), True), ("bad.org", "spam", day(5, 1), False), ("bad.org", "spam", day(8, 1), True)]

@@ -16,6 +16,7 @@ from dwellspark.operators.clean import CleanResult, clean_columns, clean_listing
 from dwellspark.operators.star import build_star
 from dwellspark.schemas import RAW_FIELDS
 from dwellspark.sources import tables
+from dwellspark.sources.star_versions import GrowingStar, VersionedStar
 from dwellspark.sources.warehouse import ParquetWarehouse, append_obt, refresh_star
 
 
@@ -99,6 +100,44 @@ def reload_obt_append_job(spark: SparkSession, base: str) -> DataFrame:
     return obt.select("annonce_id", load_no.alias("load_no"), *[c for c in obt.columns if c != "annonce_id"])
 
 
+def incremental_star_load_job(spark: SparkSession, base: str) -> DataFrame:
+    """The fact table after the older half of the crawls was loaded, then the rest on top of it."""
+    raw = tables.raw_listings(spark, base)
+    half = raw.select("crawl_id").distinct().agg(F.percentile_approx("crawl_id", 0.5).alias("half")).first()["half"]
+    star = GrowingStar(spark, scratch_path(spark, "growing-star"))
+    star.load(raw.where(F.col("crawl_id") <= F.lit(half)))
+    star.load(raw)
+    return star.read("fact_annonce")
+
+
+def star_rows(star: ParquetWarehouse) -> DataFrame:
+    """The fact rows with their members of each dimension in place of the keys."""
+    rows = star.read("fact_annonce")
+    for dimension, key in (("dim_location", "location_id"), ("dim_price_category", "price_category_id"), ("dim_property", "property_id")):
+        rows = rows.join(star.read(dimension), key, "left")
+    return rows.select("annonce_id", "city", "neighborhood", "price_category", "title", "link", "price", "surface", "rooms", "baths", "price_meter")
+
+
+def atomic_star_refresh_job(spark: SparkSession, base: str) -> DataFrame:
+    """The star as read after a refresh that stopped between its tables, and after the refresh that finished.
+
+    The first star lacks the last crawl, so the two can be told apart.
+    """
+    raw = tables.raw_listings(spark, base)
+    last = raw.agg(F.max("crawl_id").alias("last")).first()["last"]
+    root = scratch_path(spark, "versioned-star")
+    build = lambda rows: build_star(clean_listings(rows).clean)
+    list(VersionedStar(spark, root).refresh(build(raw.where(F.col("crawl_id") != F.lit(last)))))
+    star = build(raw)
+    stopped = VersionedStar(spark, root).refresh(star)
+    next(stopped), next(stopped)
+    stopped.close()
+    before = star_rows(VersionedStar(spark, root).current()).select(F.lit("stopped").alias("stage"), "*")
+    list(VersionedStar(spark, root).refresh(star))
+    after = star_rows(VersionedStar(spark, root).current()).select(F.lit("finished").alias("stage"), "*")
+    return before.unionByName(after)
+
+
 def check_primary_keys_job(spark: SparkSession, base: str) -> DataFrame:
     """NULL or repeated keys in the crawl tables that must have a unique key."""
     return primary_key_report(

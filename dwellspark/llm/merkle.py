@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellspark.config import materialize
-from dwellspark.llm.places import place_in_groups
+from dwellspark.operators.places import place_in_groups
 
 FANOUT = 8
 BLOCK_LEVELS = 4  # of nodes, leaves included
@@ -95,12 +95,6 @@ def fold(digest: str, path: list[tuple[str, str]]) -> str:
     return digest
 
 
-def leaf_digest(*fields: Column) -> Column:
-    """SHA-256 in hex of a row's fields, each written as its length in bytes, ``:`` and its text, or as ``-`` if NULL."""
-    texts = [field.cast("string") for field in fields]
-    return F.sha2(F.concat(*(F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-")) for text in texts)), 256)
-
-
 def _build_blocks(leaves: DataFrame) -> DataFrame:
     """Blocks over leaves ``(tree, place, of, digest)``, a task's group being one block's leaves."""
 
@@ -178,7 +172,7 @@ class Manifest:
 def build_manifest(rows: DataFrame, leaf: Column, id_col: str, group_col: str, received: Column | None = None) -> Manifest:
     """Hash ``rows`` into one root: leaves ascend by ``id_col`` in each group, groups by the bytes of ``group_col``, NULL first.
 
-    ``leaf`` is the row's digest in hex (see ``leaf_digest``). ``received`` may hold
+    ``leaf`` is the row's digest in hex (see ``functions.digests.row_digest``). ``received`` may hold
     the digest of the row as it arrived elsewhere, for ``verify`` to judge; where it
     is NULL the row arrived as it was. Rows that share an id are ordered by digest,
     so equal tables have equal roots whatever the order of their rows. An empty

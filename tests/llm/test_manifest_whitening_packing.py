@@ -11,11 +11,12 @@ from hashlib import sha256
 import numpy as np
 import pytest
 from dwellspark.config import materialize
-from dwellspark.llm.merkle import ADDRESSES, BLOCK_LEAVES, build_manifest, leaf_digest, verify
+from dwellspark.functions.digests import row_digest
+from dwellspark.llm.merkle import ADDRESSES, BLOCK_LEAVES, build_manifest, verify
 from dwellspark.llm.packing import best_fit, fill_bins, least_bins, n_bins, pack_pieces, sequences, token_pieces
-from dwellspark.llm.places import place_in_groups
 from dwellspark.llm.queries import embedding_whitening, packed_documents
 from dwellspark.llm.whitening import characteristic_polynomial, largest_roots, null_vector, roots_above, whitened_embeddings
+from dwellspark.operators.places import place_in_groups
 from pyspark.sql import functions as F
 
 
@@ -80,8 +81,8 @@ def test_manifest_equals_plain_tree(spark):
     rows = [(i if i % 500 else 7, g, t, "clash") for i, (g, t) in enumerate(zip(groups, texts))] + [(None, "de", "x", "clash")] * 3
     random.Random(1).shuffle(rows)
     docs = spark.createDataFrame(rows, "doc_id bigint, lang string, text string, place string")
-    received = F.when(F.col("doc_id") % 3 == 0, leaf_digest(F.col("doc_id"), F.lower("text")))
-    got = [tuple(r) for r in verify(build_manifest(docs, leaf_digest(F.col("doc_id"), F.col("text")), "doc_id", "lang", received)).collect()]
+    received = F.when(F.col("doc_id") % 3 == 0, row_digest(F.col("doc_id"), F.lower("text")))
+    got = [tuple(r) for r in verify(build_manifest(docs, row_digest(F.col("doc_id"), F.col("text")), "doc_id", "lang", received)).collect()]
 
     def leaf(row_id, text):
         return h("".join("-" if v is None else f"{len(str(v).encode())}:{v}" for v in (row_id, text)))
@@ -93,7 +94,7 @@ def test_manifest_equals_plain_tree(spark):
 
 def test_manifest_of_an_empty_table_and_of_one_row(spark):
     docs = spark.createDataFrame([(5, None, "x")], "doc_id bigint, lang string, text string")
-    leaf = leaf_digest(F.col("text"))
+    leaf = row_digest(F.col("text"))
     assert verify(build_manifest(docs.limit(0), leaf, "doc_id", "lang")).collect() == []
     (row,) = verify(build_manifest(docs, leaf, "doc_id", "lang")).collect()
     assert row.leaf == row.subroot == row.root == row.folded_root == h("1:x") and row.proof_sha256 == h("") and row.verified

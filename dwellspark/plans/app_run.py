@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellspark.config import materialize, scratch_path
+from dwellspark.config import scratch_path
 from dwellspark.operators.checks import assert_keys, assert_references
-from dwellspark.operators.clean import CleanResult, clean_columns, clean_listings
+from dwellspark.operators.clean import clean_listings
 from dwellspark.operators.star import build_star
-from dwellspark.plans.page_jobs import extract_to_staging
+from dwellspark.plans.page_jobs import stage_cards
+from dwellspark.plans.warehouse_jobs import write_cleaned
 from dwellspark.sources import tables
-from dwellspark.sources.csv_io import read_clean_csv, read_raw_csv, write_clean_csv
+from dwellspark.sources.csv_io import read_clean_csv, read_raw_csv
 from dwellspark.sources.warehouse import ParquetWarehouse, append_obt, refresh_star
 
 
@@ -27,12 +28,9 @@ def run_application(spark: SparkSession, pages: DataFrame, root: str) -> list[tu
     Raises when a loaded table has a NULL or repeated key or a fact row
     points to no dimension row.
     """
-    staged, errors = extract_to_staging(pages, f"{root}/raw_csv")
+    staged, _, errors = stage_cards(pages, f"{root}/raw_csv")
     steps = [("extracted", staged), ("card_errors", errors.count())]
-    result = clean_listings(read_raw_csv(spark, f"{root}/raw_csv"), on_invalid="quarantine")
-    result = CleanResult(materialize(result.assessed, "assessed"), result.lineage)
-    result.rejects.write.mode("overwrite").parquet(f"{root}/quarantine")
-    write_clean_csv(clean_columns(result.clean), f"{root}/clean_csv")
+    write_cleaned(clean_listings(read_raw_csv(spark, f"{root}/raw_csv"), on_invalid="quarantine"), root)
     clean = read_clean_csv(spark, f"{root}/clean_csv")
     steps += [("rejected", spark.read.parquet(f"{root}/quarantine").count()), ("clean", clean.count())]
     target = ParquetWarehouse(spark, f"{root}/warehouse")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dwellspark.config import scratch_path
+from dwellspark.config import materialize, scratch_path
 from dwellspark.operators.clean import CleanResult, clean_listings
 from dwellspark.plans.warehouse_jobs import clean_rows
 from dwellspark.schemas import CLEAN_FIELDS
@@ -12,6 +12,7 @@ from dwellspark.sources import tables
 from dwellspark.sources.csv_io import (
     csv_records,
     file_summaries,
+    malformed_records,
     read_clean_csv,
     staged_raw_rows,
     write_clean_csv,
@@ -25,19 +26,19 @@ def scan_clean_csv_job(spark: SparkSession, base: str) -> DataFrame:
     return read_clean_csv(spark, path)
 
 
-def clean_staged_files(files: DataFrame, on_invalid: str = "quarantine") -> CleanResult:
-    """Parse staged CSV bodies and clean their complete records as raw listings.
+def clean_staging_files_job(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Clean rows of every staged CSV file, keyed by file and record number.
 
-    Source order is ``(file_id, row_no)``, so deduplication across files
-    keeps the earliest file's record.
+    ``root``, a new folder by default, gets malformed records with file and row as
+    ``malformed`` and rejected rows with their reason as ``quarantine``.
     """
-    return clean_listings(staged_raw_rows(csv_records(files)), on_invalid=on_invalid)
-
-
-def clean_staging_files_job(spark: SparkSession, base: str) -> DataFrame:
-    """Clean rows of every staged CSV file, keyed by file and record number."""
-    clean = clean_staged_files(tables.staging_files(spark, base)).clean
-    return clean.select("file_id", "row_no", *CLEAN_FIELDS)
+    root = root or scratch_path(spark, "cleaned-files")
+    records = materialize(csv_records(tables.staging_files(spark, base)), "records")
+    malformed_records(records).write.mode("overwrite").parquet(f"{root}/malformed")
+    result = clean_listings(staged_raw_rows(records))
+    result = CleanResult(materialize(result.assessed, "assessed"), result.lineage)
+    result.rejects.write.mode("overwrite").parquet(f"{root}/quarantine")
+    return result.clean.select("file_id", "row_no", *CLEAN_FIELDS)
 
 
 def staging_file_errors_job(spark: SparkSession, base: str) -> DataFrame:

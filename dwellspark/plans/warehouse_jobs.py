@@ -16,6 +16,7 @@ from dwellspark.operators.clean import CleanResult, clean_columns, clean_listing
 from dwellspark.operators.star import build_star
 from dwellspark.schemas import RAW_FIELDS
 from dwellspark.sources import tables
+from dwellspark.sources.csv_io import write_clean_csv
 from dwellspark.sources.star_versions import GrowingStar, VersionedStar
 from dwellspark.sources.warehouse import ParquetWarehouse, append_obt, refresh_star
 
@@ -30,9 +31,24 @@ def clean_rows(spark: SparkSession, base: str) -> DataFrame:
     return clean_result(spark, base).clean
 
 
-def clean_listings_job(spark: SparkSession, base: str) -> DataFrame:
-    """The clean listing rows: ``src_seq`` and the eleven clean columns."""
-    return clean_columns(clean_rows(spark, base))
+def write_cleaned(result: CleanResult, root: str) -> CleanResult:
+    """Write a cleaning's output under ``root``: rejected rows with reason and raw fields as ``quarantine``, clean rows as ``clean_csv``.
+
+    Returns the same result, worked out once and read back.
+    """
+    result = CleanResult(materialize(result.assessed, "assessed"), result.lineage)
+    result.rejects.write.mode("overwrite").parquet(f"{root}/quarantine")
+    write_clean_csv(clean_columns(result.clean), f"{root}/clean_csv")
+    return result
+
+
+def clean_listings_job(spark: SparkSession, base: str, root: str | None = None, on_invalid: str = "quarantine") -> DataFrame:
+    """The clean listing rows, ``src_seq`` and the eleven clean columns, also written to ``root`` (see ``write_cleaned``).
+
+    With ``on_invalid="fail"`` a rejected row ends the run before anything is written.
+    """
+    result = clean_listings(tables.raw_listings(spark, base), on_invalid=on_invalid)
+    return clean_columns(write_cleaned(result, root or scratch_path(spark, "cleaned")).clean)
 
 
 def dedup_listings_job(spark: SparkSession, base: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter
 
 import pandas as pd
@@ -73,3 +74,23 @@ def test_classifier_beats_majority_on_held_out(spark, small):
 def test_price_model_beats_mean_on_held_out(spark, small):
     scores = models.price_model_training(spark, small).toPandas().set_index(["split", "model"])
     assert scores.loc[("test", "gbt"), "rmse"] < scores.loc[("test", "mean"), "rmse"]
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_page_walk_against_following_links_one_by_one(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    pages = pd.read_parquet(os.path.join(base, "listing_pages.parquet"))
+    o_value = lambda url: re.search(r"[?&]o=([^&#]*)", url)[1]
+    next_url = {r["page_id"]: r["next_url"] for r in page_jobs.next_page_links_job(spark, base).collect()}
+    want = []
+    for crawl, group in pages.groupby("crawl_id"):
+        group = group.sort_values("page_id", ascending=False)
+        by_o = {o_value(r.url): r.page_id for r in group.itertuples()}
+        number = dict(zip(group["page_id"], group["page_no"]))
+        page, seen = min((p for p, n in number.items() if n == 1), default=None), []
+        while page is not None and page not in seen:
+            seen.append(page)
+            url = next_url.get(page)
+            page = by_o.get(o_value(url)) if url else None
+        want += [(crawl, step, page, number[page]) for step, page in enumerate(seen)]
+    assert sorted(map(tuple, page_jobs.page_chain_walk_job(spark, base).collect())) == sorted(want)

@@ -7,14 +7,13 @@ could meet a hot key, and per-group rankings use group limits.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dwellspark.config import checkpoint_root, shuffle_partitions
 from dwellspark.functions.categories import within
-from dwellspark.functions.text import base_link, collapse_space, parse_city
+from dwellspark.functions.folding import fold_text
+from dwellspark.functions.text import base_link, parse_city
 from dwellspark.operators.clean import copy_flags, empty_as_null, latest_per_link
 from dwellspark.operators.components import component_sizes, connected_components
 from dwellspark.operators.keys import range_buckets
@@ -356,23 +355,13 @@ def link_variants(spark: SparkSession, base: str) -> DataFrame:
     return per_base.where(F.col("n_variants") > 1)
 
 
-@F.pandas_udf(T.StringType())
-def _casefold(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: t.casefold() if isinstance(t, str) else None)
-
-
-def city_form(city: F.Column) -> F.Column:
-    """Case-folded city with white-space runs collapsed and outer white space removed."""
-    return collapse_space(_casefold(city))
-
-
 def city_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
     """City forms (case folded, spaces normalized) held by more than one distinct city text.
 
     Case folding runs once per distinct city text, not per row.
     """
     per_city = clean_rows(spark, base).groupBy("city").agg(F.count(F.lit(1)).alias("n"))
-    per_form = per_city.groupBy(city_form(F.col("city")).alias("city_form")).agg(
+    per_form = per_city.groupBy(fold_text(F.col("city")).alias("city_form")).agg(
         F.count(F.lit(1)).alias("n_spellings"), F.sum("n").alias("n_rows")
     )
     return per_form.where(F.col("n_spellings") > 1)

@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellspark.config import shuffle_partitions
+from dwellspark.config import materialize, shuffle_partitions
 
 _QUANTILE_ACCURACY = 10_000
 
@@ -71,6 +71,6 @@ def number_distinct(
 
     NULLs group together. Returns ``id_col`` followed by ``cols``.
     """
-    firsts = df.groupBy(*cols).agg(F.min(order_col).alias("_first"))
+    firsts = materialize(df.groupBy(*cols).agg(F.min(order_col).alias("_first")), "members")
     keyed = with_surrogate_key(firsts, id_col, "_first", start)
     return keyed.select(id_col, *cols)

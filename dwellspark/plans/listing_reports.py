@@ -497,6 +497,6 @@ def repost_clusters(spark: SparkSession, base: str) -> DataFrame:
         F.col("title").isNotNull() & F.col("location").isNotNull() & F.col("surface").isNotNull()
     )
     card = F.unhex(F.sha2(F.to_json(F.array("title", "location", "surface")), 256))
-    edges = raw.select("link", card.alias("card"))
+    edges = raw.select("link", card.alias("card")).distinct()
     clusters = component_sizes(connected_components(edges, "link", "card"), "link")
     return clusters.select("link", F.col("component").alias("cluster_id"), F.col("component_size").alias("cluster_size"))

@@ -30,6 +30,7 @@ from dwellspark.llm.bitfilter import bit_filter, passes
 
 SEEN_LINES = 500_000
 BLOCK_CHARS = 100_000
+MASK_CHARS = 512
 BINS = 32  # of characters, for a quick bound on the distance of two lines
 CHAR = 4  # bytes of a character in UTF-32
 
@@ -43,12 +44,14 @@ def within_edits(a: str, b: str, most: int) -> bool:
     if abs(len(a) - len(b)) > most:
         return False
     places: dict[str, int] = {}
-    for at, char in enumerate(a):
-        places[char] = places.get(char, 0) | 1 << (at + most)
     band = (1 << (2 * most + 1)) - 1
     reach = [((1 << (e + 1)) - 1) << most & band for e in range(most + 1)]
     for at, char in enumerate(b):
-        same = places.get(char, 0) >> at & band
+        if at % MASK_CHARS == 0:  # masks of the next stretch of a only, so that they stay short whatever its length
+            places.clear()
+            for bit, other in enumerate(a[max(0, at - most) : at + MASK_CHARS + most], max(0, most - at)):
+                places[other] = places.get(other, 0) | 1 << bit
+        same = places.get(char, 0) >> at % MASK_CHARS & band
         above, new = 0, 0
         for e, now in enumerate(reach):
             new = now & same if not e else (now & same) | above | above >> 1 | new << 1 & band

@@ -167,6 +167,12 @@ def test_edit_band_agrees_with_the_full_table():
             assert within_edits(a, b, most) == (edit_distance(a, b) <= most)
 
 
+def test_distance_of_very_long_lines():
+    line = "".join(random.Random(8).choices("abcdefgh ", k=300_000))
+    changed = line[:1000] + "x" + line[1000:250_000] + line[250_001:]
+    assert within_edits(line, changed, 2) and not within_edits(line, changed, 1)
+
+
 def test_lines_near_an_earlier_one_go(spark):
     draw = random.Random(5)
     lines = ["".join(draw.choices("abcdefgh ", k=draw.randint(20, 60))) for _ in range(30)]

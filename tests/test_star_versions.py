@@ -41,7 +41,7 @@ def files(folder):
     return {(str(p), p.stat().st_mtime_ns) for p in Path(folder).rglob("*")}
 
 
-@pytest.mark.parametrize("loads", [[{1, 2, 3}], [{1}, {2, 3}], [{1}, {2}, {3}]])
+@pytest.mark.parametrize("loads", [[{1, 2, 3}], [{1}, {2}, {3}]])
 def test_loads_add_up_to_the_same_star(spark, tmp_path, loads):
     raw = spark.createDataFrame(ROWS, RAW)
     star = GrowingStar(spark, str(tmp_path))

@@ -3,15 +3,18 @@
 A passage is a window of ``window`` words. All windows that are equal share their
 anchor, the run of ``ANCHOR_WORDS`` words with the smallest hash in them, so the
 corpus is dealt into shards by anchor: a shard holds the stretches of text around
-its anchors and never needs another shard. It indexes the different stretches
-once each, streams them against the index and takes, for every window, the
-smallest document among all places where backward search finds it.
+its anchors and never needs another shard. Equal stretches are one row, with the
+smallest document that holds them, before any shard is built. A shard indexes its
+stretches, streams them against the index and takes, for every window, the
+smallest document among all places where backward search finds it. Of a stretch
+that documents share, all but the first of them lose every word.
 
 Anchors that stand in one document only can't lead to a repeat. They are left out
 through a bit filter of fixed size, which spares most of the text the shuffle.
 
-A shard has to fit in memory, so an anchor with more than ``SHARD_STRETCHES``
-stretches goes to no shard. Its windows are compared by hash in Spark aggregates.
+A shard has to fit in memory. Where more than ``SHARD_STRETCHES`` different
+stretches share an anchor, each of their windows becomes a stretch with itself as
+anchor, so no anchor brings more than that to a shard.
 """
 
 from __future__ import annotations
@@ -31,14 +34,17 @@ from dwellspark.llm.words import MIX, text_bytes, word_hashes
 
 ANCHOR_WORDS = 5
 FILTER_BITS = 27
-SHARD_WORDS = 1_000_000
+SHARD_BYTES = 8_000_000
 SHARD_STRETCHES = 50_000
+STRETCH_WINDOWS = 64  # at most; only a text that repeats itself comes near
+STEP = MIX
+STEP_BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
 
 
-def _anchors(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _anchors(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of windows with the same anchor: the anchor's hash, the first window and the end of the last."""
     size = min(ANCHOR_WORDS, window)
-    lowest = run_hashes(word_hashes(text), size)
+    lowest = run_hashes(words, size)
     lowest = (lowest ^ (lowest >> np.uint64(31))) * MIX
     # The minimum over every window, by doubling the span that each value covers.
     span, wanted = 1, window - size + 1
@@ -55,7 +61,7 @@ def _anchors(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def _document_anchors(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(_anchors(text, window)[0], return_counts=True) for text in text_bytes(batch.column(1))]
+            found = [np.unique(_anchors(word_hashes(text), window)[0], return_counts=True) for text in text_bytes(batch.column(1))]
             rows = pa.array(np.repeat(np.arange(len(found)), [len(x) for x, _ in found]))
             anchors = np.concatenate([np.zeros(0, np.uint64), *(x for x, _ in found)])
             counts = np.concatenate([np.zeros(0, np.int64), *(n for _, n in found)])
@@ -64,53 +70,71 @@ def _document_anchors(window: int):
     return run
 
 
-def _windows(window: int, frequent):
-    """The hash of every window whose anchor has too many stretches for a shard."""
+def _span_hashes(words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash of the words from each ``first`` up to its ``end``, whatever stands before them."""
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * np.cumprod(np.full(len(words), STEP)))))
+    return (sums[end] - sums[first]) * np.cumprod(np.full(len(words), STEP_BACK))[first]
+
+
+def _shared_stretches(text: bytes, window: int, repeated: np.ndarray, crowded: np.ndarray | None) -> tuple[np.ndarray, ...]:
+    """Anchor, hash, first word and end of every stretch whose anchor may stand in several documents."""
+    words = word_hashes(text)
+    anchor, first, end = _anchors(words, window)
+    kept = passes(repeated, anchor)
+    anchor, first, end = anchor[kept], first[kept], end[kept]
+    if not len(anchor):
+        return anchor, anchor, first, end
+    most = np.full(len(anchor), STRETCH_WINDOWS)
+    if crowded is not None:
+        most[passes(crowded, anchor)] = 1
+    parts = -(-(end - first - window + 1) // most)
+    if parts.max() > 1:
+        part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+        anchor, first, end, most = (np.repeat(x, parts) for x in (anchor, first, end, most))
+        first = first + part * most
+        end = np.minimum(first + most + window - 1, end)
+    hashes = _span_hashes(words, first, end)
+    return np.where(most == 1, hashes, anchor), hashes, first, end
+
+
+def _stretch_places(window: int, repeated, crowded=None):
+    """Where every shared stretch stands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                rows, anchors, hashes, starts = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-                for text in text_bytes(batch.column(2)):
-                    anchor, first, end = _anchors(text, window)
-                    counts = (end - first - window + 1) * passes(frequent.value, anchor)
-                    start = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
-                    rows.append(len(start))
-                    if len(start):
-                        anchors.append(np.repeat(anchor, counts))
-                        hashes.append(run_hashes(word_hashes(text), window)[start])
-                        starts.append(start)
-                rows = pa.array(np.repeat(np.arange(len(rows)), rows))
-                columns = [pa.array(np.concatenate(x).view(np.int64)) for x in (anchors, hashes)]
-                columns = [batch.column(0).take(rows), batch.column(1).take(rows), *columns, pa.array(np.concatenate(starts).astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "anchor", "words_hash", "start"])
+                found = [_shared_stretches(text, window, repeated.value, crowded and crowded.value) for text in text_bytes(batch.column(2))]
+                rows = pa.array(np.repeat(np.arange(len(found)), [len(x[0]) for x in found]))
+                anchor, hashes, first, end = (np.concatenate(x) for x in zip(*found))
+                columns = [anchor.view(np.int64), hashes.view(np.int64), first.astype(np.int32), end.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(rows), batch.column(1).take(rows), *map(pa.array, columns)], ["doc_id", "text_hash", "anchor", "stretch", "start", "end"]
+                )
 
     return run
 
 
-def _stretches(window: int, repeated, frequent=None):
-    """The words around every anchor that may stand in several documents, but not in too many for a shard."""
+def _stretch_words(window: int, repeated, crowded=None):
+    """The words of every shared stretch, once per text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1000):
                 batch = whole.slice(at, 1000)
-                rows, anchors, starts, texts = [], [], [], []
-                for row, text in enumerate(text_bytes(batch.column(2))):
-                    anchor, first, end = _anchors(text, window)
-                    kept = passes(repeated.value, anchor)
-                    if frequent:
-                        kept &= ~passes(frequent.value, anchor)
-                    words = text.split() if kept.any() else []
-                    anchors.append(anchor[kept])
-                    starts.append(first[kept])
-                    rows += [row] * int(kept.sum())
-                    texts += [b" ".join(words[a:b]) for a, b in zip(first[kept].tolist(), end[kept].tolist())]
-                rows = pa.array(rows, pa.int64())
-                columns = [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(np.concatenate(anchors).view(np.int64))]
-                columns += [pa.array(np.concatenate(starts).astype(np.int32)), pa.array(texts, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "anchor", "start", "words"])
+                rows, anchors, stretches, texts = [], [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], []
+                for row, text in enumerate(text_bytes(batch.column(1))):
+                    anchor, hashes, first, end = _shared_stretches(text, window, repeated.value, crowded and crowded.value)
+                    if not len(anchor):
+                        continue
+                    _, once = np.unique(hashes, return_index=True)
+                    words = text.split()
+                    rows += [row] * len(once)
+                    anchors.append(anchor[once])
+                    stretches.append(hashes[once])
+                    texts += [b" ".join(words[a:b]) for a, b in zip(first[once].tolist(), end[once].tolist())]
+                columns = [pa.array(np.concatenate(x).view(np.int64)) for x in (stretches, anchors)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows, pa.int64())), *columns, pa.array(texts, pa.binary())], ["doc_id", "stretch", "anchor", "words"])
 
     return run
 
@@ -146,28 +170,22 @@ def _first_documents(stretches: list[bytes], first: np.ndarray, window: int) ->
 
 
 def _repeats(window: int):
-    """Word spans ``[start, end)`` of each document whose windows stand in a document with a smaller id."""
-    names = ["doc_id", "text_hash", "start", "end"]
+    """For each stretch, its first document and the spans of words in it whose windows stand in a document with a smaller id."""
 
     def judge(shard: pa.Table) -> pa.RecordBatch:
-        codes = shard["words"].combine_chunks().dictionary_encode()
-        doc = shard["doc_id"].to_numpy().astype(np.int64)
-        kind = codes.indices.to_numpy()
-        first = np.full(len(codes.dictionary), np.iinfo(np.int64).max)
-        np.minimum.at(first, kind, doc)
-        documents, offsets = _first_documents(codes.dictionary.to_pylist(), first, window)
-        counts = np.diff(np.append(offsets, len(documents)))[kind]
-        row = np.repeat(np.arange(len(kind)), counts)
-        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        repeated = documents[offsets[kind][row] + place] < doc[row]
-        row, start = row[repeated], shard["start"].to_numpy()[row[repeated]] + place[repeated]
+        first = shard["doc_id"].to_numpy().astype(np.int64)
+        documents, offsets = _first_documents(shard["words"].to_pylist(), first, window)
+        counts = np.diff(np.append(offsets, len(documents)))
+        row = np.repeat(np.arange(len(first)), counts)
+        repeated = documents < first[row]
+        row, start = row[repeated], (np.arange(len(documents)) - offsets[row])[repeated]
         # Windows that follow one another make one span.
         new = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
-        last = np.append(new[1:], len(row)) - 1
-        rows = pa.array(row[new])
-        ids = [shard[name].combine_chunks().take(rows) for name in names[:2]]
-        spans = [pa.array(start[new].astype(np.int32)), pa.array((start[last] + window).astype(np.int32))] if len(new) else [pa.array([], pa.int32())] * 2
-        return pa.RecordBatch.from_arrays([*ids, *spans], names)
+        last = np.append(new[1:], len(row))[: len(new)] - 1
+        spans = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (start[new], start[last] + window)], ["start", "end"])
+        bounds = np.searchsorted(row[new], np.arange(len(first) + 1)).astype(np.int32)
+        columns = [shard[name].combine_chunks() for name in ("doc_id", "stretch", "anchor")]
+        return pa.RecordBatch.from_arrays([*columns, pa.ListArray.from_arrays(pa.array(bounds), spans)], ["doc_id", "stretch", "anchor", "held"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -176,12 +194,12 @@ def _repeats(window: int):
                 continue
             anchors = batch.column(2).to_numpy()
             # An anchor's stretches stay together; a shard closes at the first new anchor once it is full.
-            if size >= SHARD_WORDS and (cuts := np.flatnonzero(anchors != held[-1].column(2)[-1].as_py())).size:
+            if size >= SHARD_BYTES and (cuts := np.flatnonzero(anchors != held[-1].column(2)[-1].as_py())).size:
                 held.append(batch.slice(0, int(cuts[0])))
                 yield judge(pa.Table.from_batches(held))
                 batch, held, size = batch.slice(int(cuts[0])), [], 0
             held.append(batch)
-            size += batch.num_rows * (window + ANCHOR_WORDS)
+            size += batch.column(3).nbytes
         if held:
             yield judge(pa.Table.from_batches(held))
 
@@ -225,20 +243,26 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     anchors = numbered.select("doc_id", "text").mapInArrow(_document_anchors(window), "doc_id bigint, anchor bigint, n bigint")
     repeated = anchors.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.sum("n").alias("n")).where("a < b")
     repeated = materialize(repeated.select("anchor", "n"), "anchors")
-    frequent = repeated.where(F.col("n") > SHARD_STRETCHES)
-    frequent = None if frequent.isEmpty() else bit_filter(frequent, "anchor", FILTER_BITS)
+    kind = "doc_id bigint, text_hash bigint, anchor bigint, stretch bigint, start int, end int"
+    crowded = repeated.where(F.col("n") > SHARD_STRETCHES)
+    if crowded.isEmpty():
+        crowded = None
+    else:
+        # Only different stretches fill a shard, however often each of them stands in the corpus.
+        different = numbered.mapInArrow(_stretch_places(window, bit_filter(crowded, "anchor", FILTER_BITS)), kind).select("anchor", "stretch").distinct()
+        crowded = bit_filter(different.groupBy("anchor").count().where(F.col("count") > SHARD_STRETCHES), "anchor", FILTER_BITS)
     repeated = bit_filter(repeated, "anchor", FILTER_BITS)
-    stretches = numbered.mapInArrow(_stretches(window, repeated, frequent), "doc_id bigint, text_hash bigint, anchor bigint, start int, words binary")
-    spans = (
+    stretches = numbered.select("doc_id", "text").mapInArrow(_stretch_words(window, repeated, crowded), "doc_id bigint, stretch bigint, anchor bigint, words binary")
+    stretches = stretches.groupBy("stretch", "anchor", "words").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "stretch", "anchor", "words")
+    judged = (
         stretches.repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(_repeats(window), "doc_id bigint, text_hash bigint, start int, end int")
+        .mapInArrow(_repeats(window), "doc_id bigint, stretch bigint, anchor bigint, held array<struct<start:int,end:int>>")
     )
-    if frequent:
-        windows = numbered.mapInArrow(_windows(window, frequent), "doc_id bigint, text_hash bigint, anchor bigint, words_hash bigint, start int")
-        firsts = windows.groupBy("anchor", "words_hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-        later = windows.join(firsts, ["anchor", "words_hash"]).where("doc_id > first")
-        spans = spans.unionByName(later.select("doc_id", "text_hash", "start", (F.col("start") + window).alias("end")))
-    spans = spans.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    # The first document is part of the key, so a stretch in very many documents is spread over all tasks.
+    places = numbered.mapInArrow(_stretch_places(window, repeated, crowded), kind).join(judged, ["doc_id", "stretch", "anchor"], "left")
+    in_text = F.transform("held", lambda span: F.struct((span["start"] + F.col("start")).alias("start"), (span["end"] + F.col("start")).alias("end")))
+    spans = places.select("doc_id", "text_hash", F.explode(F.coalesce(in_text, F.array(F.struct("start", "end")))).alias("span"))
+    spans = spans.groupBy("doc_id", "text_hash").agg(F.collect_set("span").alias("spans"))
     found = texts.join(materialize(spans, "spans"), ["doc_id", "text_hash"], "left").select("doc_id", "text", "spans")
     return found.mapInArrow(_cut, "doc_id bigint, n_words bigint, n_removed bigint, kept string")

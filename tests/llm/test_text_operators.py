@@ -159,6 +159,16 @@ def test_a_passage_in_very_many_documents_fills_no_shard(spark, monkeypatch):
     assert {r.doc_id: (r.n_removed, r.kept) for r in remove_repeated_passages(table(spark, texts)).collect()} == expected
 
 
+def test_texts_that_repeat_themselves(spark, monkeypatch):
+    """Invented texts of one word or one phrase over and over, some of them held by an earlier document."""
+    texts = ["a " * 50_000, "a " * 70_000 + "b", "b " + "a " * 12, "x y z " * 2_000, "y z x " * 5 + "end"]
+    for most in (substring_dedup.SHARD_STRETCHES, 0):
+        monkeypatch.setattr(substring_dedup, "SHARD_STRETCHES", most)
+        found = remove_repeated_passages(table(spark, texts)).collect()
+        assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in found if r.doc_id in (1, 2, 4)} == {1: (70_001, 70_000, "b"), 2: (13, 0, "b" + " a" * 12), 4: (16, 15, "end")}
+        assert {r.doc_id: r.n_removed for r in found if r.doc_id in (0, 3)} == {0: 0, 3: 0}
+
+
 def test_edit_band_agrees_with_the_full_table():
     draw = random.Random(4)
     for _ in range(3000):

@@ -32,8 +32,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from each document."""
-    mixed = mix_sources(read_table(spark, folder, "documents"))
+    """Words that a mix of all sources, weighted 1, 2, 3 in turn, takes from each document; longer texts are likelier."""
+    mixed = mix_sources(read_table(spark, folder, "documents"), merit=F.log2(F.coalesce(F.length("text"), F.lit(0)) + 2))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 
 

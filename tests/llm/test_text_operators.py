@@ -242,3 +242,18 @@ def test_mix_meets_the_targets(spark, by_length):
     total = found["size"].sum()
     assert np.allclose(sums["target"].first(), [total / 6, total / 3, total / 2])
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_small_sources_fill_up_with_documents_that_fit(spark):
+    """Ten invented documents a source, some of them far larger than what a source may take."""
+    draw = random.Random(11)
+    sizes = {(source, i): draw.choice((20, 35, 60, 90, 700)) for source in "abcdefgh" for i in range(10)}
+    docs = [(n, "w " * size, source) for n, ((source, _), size) in enumerate(sizes.items())] + [(999, "w " * 30, "a")] * 3
+    found = mix_sources(spark.createDataFrame(docs, "doc_id bigint, text string, source string"), weights=(1, 5), merit=F.length("text")).toPandas()
+    assert found["copies"].between(0, 3).all() and found.loc[found["doc_id"] == 999, "copies"].nunique() == 1
+    for _, rows in found.groupby("source"):
+        missing = rows["target"].iloc[0] - (rows["copies"] * rows["size"]).sum()
+        least = rows["copies"].min()
+        once_more = rows[(rows["copies"] == least) & (least < 3)].groupby("doc_id")["size"].sum()
+        # Nothing left would bring the source closer, unless it is close enough.
+        assert abs(missing) <= rows["target"].iloc[0] * 0.01 or missing < 0 or (abs(missing - once_more) >= missing).all()

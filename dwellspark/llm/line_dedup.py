@@ -252,9 +252,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, min_chars: int = 20, id_col
     )
     firsts = materialize(lines.groupBy("line").agg(F.min(F.struct("doc", "line_no")).alias("first")), "firsts")
     later = later_lines(docs.select(text_col), firsts, max_edits, min_chars)
-    firsts = firsts.join(later.withColumn("near", F.lit(True)), "line", "left")
-    repeated = F.col("near").isNotNull() | (F.struct("doc", "line_no") != F.col("first"))
-    gone = lines.join(firsts, "line").where(repeated).groupBy("doc").agg(F.collect_set("line_no").alias("gone"))
+    # All but the first occurrences of lines without a near earlier one go. Matched by place, a line in very many documents stays spread.
+    stay = firsts.join(later, "line", "left_anti").select("first.doc", "first.line_no")
+    gone = lines.join(stay, ["doc", "line_no"], "left_anti").groupBy("doc").agg(F.collect_set("line_no").alias("gone"))
     gone = gone.select(F.struct("doc", "gone").alias("cut"))
     joined = docs.join(gone, doc == F.col("cut.doc"), "left")
     split = F.split(F.col(text_col), "\n")

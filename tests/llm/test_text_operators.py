@@ -257,3 +257,11 @@ def test_small_sources_fill_up_with_documents_that_fit(spark):
         once_more = rows[(rows["copies"] == least) & (least < 3)].groupby("doc_id")["size"].sum()
         # Nothing left would bring the source closer, unless it is close enough.
         assert abs(missing) <= rows["target"].iloc[0] * 0.01 or missing < 0 or (abs(missing - once_more) >= missing).all()
+
+
+def test_lines_of_documents_without_an_id(spark):
+    """Documents without an id come first, so they keep an invented line that all documents hold."""
+    line = "an invented line that stands in every document"
+    texts = [(None, f"{line}\nfirst"), (1, f"second\n{line}"), (2, line)] + [(i, f"{i}\n{line}\n{line}") for i in range(3, 40)]
+    found = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in dedup_lines(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()}
+    assert found == {None: (2, 0, f"{line}\nfirst"), 1: (2, 1, "second"), 2: (1, 1, "")} | {i: (3, 2, str(i)) for i in range(3, 40)}

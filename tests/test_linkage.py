@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+from dwellspark.operators.components import link_components, spanning_links
 from dwellspark.operators.linkage import compared_pairs, link_adverts
 
 SCHEMA = "id string, title string, price bigint, surface int, rooms int, baths int, city string, neighborhood string"
@@ -56,6 +57,19 @@ def test_each_pair_of_similar_price_is_compared_once(spark):
     assert near <= set(pairs)
 
 
+def test_copies_count_as_pairs_but_are_compared_once(spark):
+    rows = [(1, "studio calme", 500000, 50, 2, 1, "Rabat", "Agdal", 3), (2, "studio neuf", 500000, 50, 2, 1, "Rabat", "Agdal", 4)]
+    pairs = compared_pairs(spark.createDataFrame(rows, SCHEMA.replace("id string", "id bigint") + ", copies bigint")).collect()
+    assert sorted((r.u, r.v, r.title, r.n) for r in pairs) == [(1, 1, 3, 3), (1, 2, 1, 12), (2, 2, 3, 6)]
+
+
+def test_dense_links_are_thinned_without_parting_nodes(spark):
+    links = [(a, b) for a in range(60) for b in range(a)] + [(100, 100), (201, 200)]
+    thin = spanning_links(spark.createDataFrame(links, "u bigint, v bigint").coalesce(1))
+    assert thin.count() == 59 + 2
+    assert {(r.node, r.component) for r in link_components(thin, "u", "v").collect()} == {(n, 0) for n in range(60)} | {(100, 100), (200, 200), (201, 200)}
+
+
 def test_few_or_no_adverts(spark):
     assert link_adverts(spark.createDataFrame([], SCHEMA)).collect() == []
     assert [tuple(r) for r in link_adverts(spark.createDataFrame([("a", "t", 1, 1, 1, 1, "c", "n")], SCHEMA)).collect()] == [("a", "a")]

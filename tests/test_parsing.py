@@ -6,7 +6,7 @@ from datetime import date, datetime, timezone
 
 from dwellspark.functions.html_cards import CardSpec, card_rows, page_summary
 from dwellspark.plans.listing_reports import utc_day
-from dwellspark.plans.models import feature_stages, with_named_places
+from dwellspark.plans.models import feature_stages, priced_place_stages, with_named_places
 from dwellspark.sources.csv_io import parse_csv_body
 from pyspark.ml import Pipeline
 
@@ -66,3 +66,12 @@ def test_model_features_take_listings_without_a_place(spark):
     rows = with_named_places(spark.createDataFrame([("", None), ("Rabat", "Agdal"), (None, "")], "city string, neighborhood string"))
     stages = feature_stages(numeric=[], categorical=["city", "neighborhood"])
     assert Pipeline(stages=stages).fit(rows).transform(rows).where("features IS NOT NULL").count() == 3
+
+
+def test_trees_get_one_number_per_place_column(spark):
+    rows = with_named_places(spark.createDataFrame([(f"city {i % 40}", f"area {i}", 50, 2, 1, 1000 * (i % 40)) for i in range(400)], "city string, neighborhood string, surface int, rooms int, baths int, price bigint"))
+    featured = Pipeline(stages=priced_place_stages()).fit(rows).transform(rows).select("city", "features")
+    marks = featured.schema["features"].metadata["ml_attr"]
+    assert marks["num_attrs"] == 5 and "nominal" not in marks["attrs"]
+    by_city = {r.city: r.features[3] for r in featured.collect()}
+    assert by_city["city 1"] < by_city["city 20"] < by_city["city 39"]

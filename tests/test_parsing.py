@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
+import pyarrow as pa
+
 from dwellspark.functions.html_cards import CardSpec, card_rows, page_summary
 from dwellspark.plans.listing_reports import utc_day
+from dwellspark.operators.parse import ROWS_AT_ONCE, parsed_batches
 from dwellspark.plans.models import feature_stages, priced_place_stages, with_named_places
 from dwellspark.sources.csv_io import parse_csv_body
 from pyspark.ml import Pipeline
@@ -75,3 +78,16 @@ def test_trees_get_one_number_per_place_column(spark):
     assert marks["num_attrs"] == 5 and "nominal" not in marks["attrs"]
     by_city = {r.city: r.features[3] for r in featured.collect()}
     assert by_city["city 1"] < by_city["city 20"] < by_city["city 39"]
+
+
+def test_documents_are_parsed_a_few_rows_at_a_time():
+    started = []
+
+    def parse(number):
+        started.append(number)
+        return ({"n": number} for _ in range(ROWS_AT_ONCE // 2))
+
+    batches = parsed_batches([pa.RecordBatch.from_pydict({"number": list(range(9))})], parse, pa.schema([("n", pa.int64())]))
+    first = next(batches)
+    assert first.num_rows == ROWS_AT_ONCE and started == [0, 1]
+    assert [b.num_rows for b in batches] == [ROWS_AT_ONCE] * 3 + [ROWS_AT_ONCE // 2]

@@ -11,6 +11,7 @@ from dwellspark.operators.extract import explode_cards, extract_listings
 from dwellspark.plans import page_jobs, source_jobs, staging_jobs, warehouse_jobs
 from dwellspark.schemas import RAW_FIELDS
 from dwellspark.sources import tables
+from dwellspark.sources import csv_io
 from dwellspark.sources.csv_io import read_raw_csv, write_raw_csv
 from dwellspark.sources.saved_pages import read_pages, write_pages
 from tests.frames import assert_same_rows
@@ -150,3 +151,11 @@ def test_jobs_leave_their_rejects_and_clean_files(spark, crawls, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/c/malformed").count() == 2 and spark.read.parquet(f"{tmp_path}/c/quarantine").count() == 0
     assert page_jobs.extract_listings_job(spark, crawls, f"{tmp_path}/d").count() == 3
     assert read_raw_csv(spark, f"{tmp_path}/d/raw_csv").count() == 3 and spark.read.parquet(f"{tmp_path}/d/card_errors").count() == 0
+
+
+def test_long_raw_tables_go_to_several_csv_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "FILE_ROWS", 10)
+    raw = spark.range(35).selectExpr("id AS src_seq", "concat('line', chr(10), id) AS title", "id AS price", "'l' AS location", "'s' AS surface", "'r' AS rooms", "'b' AS baths", "'k' AS link").coalesce(1)
+    assert write_raw_csv(raw, str(tmp_path / "raw")) == 35
+    assert len(list((tmp_path / "raw").glob("part-*"))) == 4
+    assert sorted(map(tuple, read_raw_csv(spark, str(tmp_path / "raw")).collect())) == sorted(map(tuple, raw.collect()))

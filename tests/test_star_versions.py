@@ -7,7 +7,9 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from dwellspark.config import checkpoint_root
 from dwellspark.operators.star import build_star
 from dwellspark.plans import warehouse_jobs
 from dwellspark.sources import tables
@@ -96,3 +98,21 @@ def test_first_refresh_of_an_empty_star(spark, tmp_path):
     assert star.current().read("fact_annonce").count() == 0
     list(star.refresh(build_star(warehouse_jobs.clean_listings(raw).clean)))
     assert Counter(r.city for r in warehouse_jobs.star_rows(star.current()).collect()) == {"Rabat": 4, "Fes": 1}
+
+
+@pytest.mark.parametrize("way", ["refresh"])
+def test_long_texts_are_written_twice_while_a_star_is_built(spark, tmp_path, way):
+    """Once with the rows and once with the properties; keys stand for them everywhere else."""
+    # Titles made up for the test, hard to compress.
+    title = F.concat(*(F.sha2(F.concat_ws("-", "id", F.lit(i)), 256) for i in range(20)))
+    texts = {"location": PLACE, "surface": "80 m²", "rooms": "2 chambres", "baths": "1 sdb"}
+    raw = spark.range(500).select(F.lit(1).cast("bigint").alias("crawl_id"), F.col("id").alias("src_seq"), title.alias("title"), F.lit(400000).cast("bigint").alias("price"), F.col("id").cast("string").alias("link"), *(F.lit(text).alias(name) for name, text in texts.items()))
+    raw.select("title").write.option("compression", "zstd").parquet(str(tmp_path / "titles"))
+    size = lambda folder: sum(p.stat().st_size for p in Path(folder).rglob("*.parquet"))
+    scratch = checkpoint_root(spark).removeprefix("file:")
+    before = size(scratch)
+    if way == "load":
+        assert GrowingStar(spark, str(tmp_path / "star")).load(raw) == 500
+    else:
+        assert build_star(warehouse_jobs.clean_listings(raw).clean).fact_annonce.count() == 500
+    assert 1.5 < (size(scratch) - before) / size(tmp_path / "titles") < 2.9

@@ -26,7 +26,7 @@ from dwellspark.functions.text import (
 from dwellspark.schemas import CLEAN_FIELDS, RAW_FIELDS, REJECT_REASONS
 
 # Column types a hash aggregate can keep in its buffer.
-_FIXED_WIDTH = (T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.BooleanType, T.TimestampType, T.DateType)
+_FIXED_WIDTH = (T.DecimalType, T.LongType, T.IntegerType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType, T.BooleanType, T.TimestampType, T.DateType)
 
 
 class InvalidRowsError(ValueError):

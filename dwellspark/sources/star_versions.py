@@ -10,18 +10,18 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from dwellspark.config import materialize
-from dwellspark.functions.digests import row_digest
+from dwellspark.functions.digests import member_digest, row_digest
 from dwellspark.operators.checks import assert_keys, assert_references
-from dwellspark.operators.clean import assess, empty_as_null
-from dwellspark.operators.keys import with_surrogate_key
-from dwellspark.operators.places import place_in_groups
+from dwellspark.operators.clean import assess, dedup, empty_as_null
+from dwellspark.operators.keys import number_rows
 from dwellspark.operators.star import Star, check_star, lookup_key
 from dwellspark.schemas import CLEAN_FIELDS, DIM_LOCATION, DIM_PRICE_CATEGORY, DIM_PROPERTY, FACT, RAW_FIELDS
 from dwellspark.sources.warehouse import ParquetWarehouse
@@ -82,21 +82,28 @@ class VersionedStar:
         self.log.add(folder)
 
 
-# The columns that tell a dimension's members apart, and its key.
+# The columns that tell a dimension's members apart, and its key. Properties come first, as rows need no title and link after that.
 DIMENSIONS = {
+    "dim_property": (["title", "link"], "property_id"),
     "dim_location": (["city", "neighborhood"], "location_id"),
     "dim_price_category": (["price_category"], "price_category_id"),
-    "dim_property": (["title", "link"], "property_id"),
 }
 
 
+def load_order(crawl: str, seq: str) -> Column:
+    """One number that orders rows by ``crawl``, then ``seq``, so that the first of a group is found without sorting."""
+    wide = lambda column: F.col(column).cast("decimal(19,0)")
+    return (wide(crawl) * F.lit(Decimal(10**19)) + wide(seq)).cast("decimal(38,0)")
+
+
 class GrowingStar:
     """A star schema to which crawls are added; rows and keys that are there never change.
 
-    Beside the star's tables it keeps a digest of every distinct raw row, so that
-    copies of rows from earlier loads are known without reading those rows again. Large
-    tables are only scanned for what a load holds: the load's own keys are the small
-    side of each join, which Spark may send to every task if their size allows.
+    Beside the star's tables it keeps a digest of every distinct raw row that was clean, so that
+    copies of rows from earlier loads are known without reading those rows again (copies of
+    rejected rows are rejected themselves). Large tables are only scanned for what a load
+    holds: the load's own keys are the small side of each join, which Spark may send to
+    every task if their size allows.
     """
 
     SCHEMAS = {
@@ -126,28 +133,28 @@ class GrowingStar:
         same keys however they are shared out among loads.
         """
         loaded = self.log.entries().select("crawl_id").distinct()
-        rows = raw.select("crawl_id", "src_seq", *RAW_FIELDS).join(loaded, "crawl_id", "left_anti")
-        rows = materialize(rows.withColumn("digest", F.unhex(row_digest(*map(F.col, RAW_FIELDS)))), "new-rows")
-        if rows.isEmpty():
+        crawls = materialize(raw.select("crawl_id").distinct().join(loaded, "crawl_id", "left_anti"), "new-crawls")
+        if crawls.isEmpty():
             return 0
         folders, folder = self.log.folders(), self.log.new_folder()
-        firsts = materialize(rows.groupBy("digest").agg(F.min(F.struct("crawl_id", "src_seq")).alias("at")), "first-rows")
-        known = self.read("seen_rows", folders).join(firsts.select("digest"), "digest", "left_semi")
-        firsts = materialize(firsts.join(known, "digest", "left_anti"), "unseen-rows")
-        kept = rows.join(firsts.select("at.crawl_id", "at.src_seq"), ["crawl_id", "src_seq"], "left_semi").drop("digest")
-        clean = empty_as_null(assess(kept).where(F.col("is_clean")).select("crawl_id", "src_seq", *CLEAN_FIELDS))
-        fact = materialize(place_in_groups(clean.withColumn("load", F.lit(0)), "load", ["crawl_id", "src_seq"]), "placed-rows")
+        rows = raw.join(crawls, "crawl_id", "left_semi").select(load_order("crawl_id", "src_seq").alias("at"), "src_seq", *RAW_FIELDS)
+        firsts = dedup(rows, "at").withColumn("digest", F.unhex(row_digest(*map(F.col, RAW_FIELDS))))
+        clean = empty_as_null(assess(firsts).where(F.col("is_clean")).select("at", "src_seq", "digest", *CLEAN_FIELDS))
+        if folders:
+            clean = materialize(clean, "clean-rows")
+            known = materialize(self.read("seen_rows", folders).join(clean.select("digest"), "digest", "left_semi"), "known-rows")
+            clean = clean.join(known, "digest", "left_anti")
+        firsts = number_rows(clean, "annonce_id", "at", self._largest("fact_annonce", "annonce_id", folders) + 1)
+        fact = firsts
         for name, (cols, key) in DIMENSIONS.items():
-            fact = lookup_key(fact, self._grow(name, fact, cols, key, folders, folder), cols, key)
-        next_id = self._largest("fact_annonce", "annonce_id", folders) + 1
-        fact = fact.withColumn("annonce_id", F.col("place") + next_id)
+            fact = lookup_key(fact, self._grow(name, firsts, cols, key, folders, folder), cols, key)
         fact.select(*self.SCHEMAS["fact_annonce"].fieldNames()).write.parquet(f"{folder}/fact_annonce")
         firsts.select("digest").write.parquet(f"{folder}/seen_rows")
         written = self.read("fact_annonce", [folder])
         assert_keys(written, "annonce_id", "fact_annonce")
         for name, (_, key) in DIMENSIONS.items():
             assert_references(written, key, self.read(name, [*folders, folder]), key, "fact_annonce")
-        self.log.add(folder, rows.select("crawl_id").distinct())
+        self.log.add(folder, crawls)
         return written.count()
 
     def _largest(self, name: str, key: str, folders: list[str]) -> int:
@@ -155,11 +162,14 @@ class GrowingStar:
 
     def _grow(self, name: str, rows: DataFrame, cols: list[str], key: str, folders: list[str], folder: str) -> DataFrame:
         """Add the members that ``rows`` brings to a dimension, numbered by first appearance; returns the keys ``rows`` needs."""
-        members = materialize(rows.groupBy(*cols).agg(F.min("place").alias("first_place")), "members")
-        wanted = members.select(*(F.col(c).alias(f"_{c}") for c in cols))
-        table = self.read(name, folders)
-        known = materialize(table.join(wanted, [table[c].eqNullSafe(wanted[f"_{c}"]) for c in cols], "left_semi"), "known-members")
-        new = materialize(lookup_key(members, known, cols, key).where(F.col(key).isNull()).drop(key), "new-members")
-        numbered = with_surrogate_key(new, key, "first_place", self._largest(name, key, folders) + 1)
+        new = rows.groupBy(*cols).agg(F.min("annonce_id").alias("first_id"))
+        if folders:
+            members = materialize(new, "members")
+            wanted = members.select(member_digest(*map(F.col, cols)).alias("member"))
+            table = self.read(name, folders).withColumn("member", member_digest(*map(F.col, cols)))
+            known = materialize(table.join(wanted, "member", "left_semi").drop("member"), "known-members")
+            new = lookup_key(members, known, cols, key).where(F.col(key).isNull()).drop(key)
+        numbered = number_rows(new, key, "first_id", self._largest(name, key, folders) + 1)
         numbered.select(*self.SCHEMAS[name].fieldNames()).write.parquet(f"{folder}/{name}")
-        return known.unionByName(self.read(name, [folder]))
+        added = self.read(name, [folder])
+        return known.unionByName(added) if folders else added

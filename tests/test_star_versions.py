@@ -100,7 +100,7 @@ def test_first_refresh_of_an_empty_star(spark, tmp_path):
     assert Counter(r.city for r in warehouse_jobs.star_rows(star.current()).collect()) == {"Rabat": 4, "Fes": 1}
 
 
-@pytest.mark.parametrize("way", ["refresh"])
+@pytest.mark.parametrize("way", ["refresh", "load"])
 def test_long_texts_are_written_twice_while_a_star_is_built(spark, tmp_path, way):
     """Once with the rows and once with the properties; keys stand for them everywhere else."""
     # Titles made up for the test, hard to compress.
